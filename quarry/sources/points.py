@@ -37,7 +37,7 @@ def parse_points(
     typed = staged.filter(valid).select(
         *keep,
         ident.alias("id"),
-        x.cast("double").alias("x"),
-        y.cast("double").alias("y"),
+        x.try_cast("double").alias("x"),
+        y.try_cast("double").alias("y"),
     )
     return typed.filter(is_finite("x") & is_finite("y"))
