@@ -50,6 +50,7 @@ def read_csv_typed(
             mode="PERMISSIVE",
             multiLine=str(multiline).lower(),
             timestampFormat=TIMESTAMP_FORMAT,
+            timeZone="UTC",
             **RFC4180,
         )
         .options(**options)
@@ -123,8 +124,9 @@ def write_csv(
 
     ``n_files`` fixes the file count with a round-robin repartition (a stream reading
     the folder then sees that many arrivals); otherwise each task writes its own file.
-    Values are written as they are, padding included, and nulls as ``null_value``.
-    Timestamps use microsecond precision.
+    Values are written as they are, padding included; nulls and empty strings are
+    written as ``null_value`` (both read back as null). Timestamps are written in UTC
+    with microseconds.
     """
     out = df.repartition(n_files) if n_files else df
     (
@@ -132,10 +134,12 @@ def write_csv(
         .options(
             header=str(header).lower(),
             nullValue=null_value,
-            emptyValue='""',
+            emptyValue=null_value,
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
             timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+            timeZone="UTC",
             **RFC4180,
         )
         .csv(path)

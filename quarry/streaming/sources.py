@@ -28,6 +28,7 @@ def stream_csv(
             mode="DROPMALFORMED" if drop_malformed else "PERMISSIVE",
             multiLine=str(multiline).lower(),
             timestampFormat=TIMESTAMP_FORMAT,
+            timeZone="UTC",
             **RFC4180,
         )
     )
