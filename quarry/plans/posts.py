@@ -259,9 +259,3 @@ SELECT src, dst, count(*) AS n FROM m WHERE dst <> '' GROUP BY src, dst"""
 WORD_COUNT_SQL = """SELECT word, count(*) AS n FROM (SELECT unnest(string_split(text, ' ')) AS word FROM posts) GROUP BY word"""
 
 POSTS_DEDUPE_SQL = """SELECT DISTINCT *, CAST(posted_at AS DATE) AS post_date FROM posts"""
-
-_NULLIF_STRINGS = ", ".join(
-    f"nullif({f.name}, '') AS {f.name}" if f.dataType.simpleString() == "string" else f.name
-    for f in POSTS_SCHEMA.fields
-)
-POSTS_CSV_INGEST_SQL = f"SELECT {_NULLIF_STRINGS} FROM posts"

@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
+from quarry.operators.relational import project
 from quarry.session import read_table
+from quarry.sources.csv import read_csv, read_csv_positional
+from quarry.sources.schemas import (
+    AIRPORT_EXPORT_COLUMNS,
+    EXPORT_NULL,
+    ROUTE_DESTINATION_HEADER,
+    ROUTE_SOURCE_HEADER,
+)
 
 DEFAULT_COUNTRY = "United States"
 
@@ -132,6 +140,36 @@ def route_pagerank(
     return ranks.select(F.col("page").alias("id"), "rank")
 
 
+# Exports
+
+
+def route_export_pairs(
+    spark: SparkSession,
+    path: str,
+    src_header: str = ROUTE_SOURCE_HEADER,
+    dst_header: str = ROUTE_DESTINATION_HEADER,
+) -> DataFrame:
+    """Distinct ``(src, dst)`` pairs from route export CSV files with a header line.
+
+    The export's header names carry a leading space (and a misspelt destination); they
+    are matched exactly and renamed. Values stay text as written, the export's null
+    marker included.
+    """
+    return project(read_csv(spark, path), {"src": src_header, "dst": dst_header}).distinct()
+
+
+def export_allowed_codes(spark: SparkSession, path: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Distinct codes of routable airports of ``country`` from a headerless airport export.
+
+    Columns are named by position; rows whose code is empty or the export's null
+    marker cannot be routed and are left out.
+    """
+    airports = read_csv_positional(spark, path, AIRPORT_EXPORT_COLUMNS)
+    code = F.col("iata")
+    usable = (F.col("country") == F.lit(country)) & code.isNotNull() & (code != "") & (code != EXPORT_NULL)
+    return airports.filter(usable).select("iata").distinct()
+
+
 # Reference SQL (DuckDB).
 
 _EDGES = """allowed AS (
