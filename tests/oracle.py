@@ -52,13 +52,32 @@ def normalized(rows, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def assert_same(spark_df, sql: str, folder: str, digits: int = 9) -> None:
-    """The Spark rows equal the DuckDB rows as a multiset (floats to ``digits`` figures)."""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or math.isclose(x, y, rel_tol=rel, abs_tol=1e-12) or (math.isnan(x) and math.isnan(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, repr(_norm(v, 4))) for v in row)
+
+
+def assert_same(spark_df, sql: str, folder: str, digits: int = 9, rel: float = 1e-9) -> None:
+    """The Spark rows equal the DuckDB rows as a multiset, floats within ``rel``."""
     names, expected = duck(sql, folder)
     got = spark_df.collect()
     assert list(spark_df.columns) == names, (spark_df.columns, names)
     a, b = normalized(got, digits), normalized(expected, digits)
-    if a != b:
-        missing = list((b - a).items())[:5]
-        extra = list((a - b).items())[:5]
-        raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; missing {missing}; extra {extra}")
+    if a == b:
+        return
+    # Summation order can move the last digits; pair rows in a coarse order and
+    # compare floats with a relative tolerance.
+    left = sorted((tuple(_norm(v, 17) for v in r) for r in got), key=_sort_key)
+    right = sorted((tuple(_norm(v, 17) for v in r) for r in expected), key=_sort_key)
+    if len(left) == len(right) and all(_close(x, y, rel) for x, y in zip(left, right)):
+        return
+    missing = list((b - a).items())[:5]
+    extra = list((a - b).items())[:5]
+    raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; missing {missing}; extra {extra}")
