@@ -146,7 +146,7 @@ def rank_step(ranks: DataFrame, weighted_edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    sources: DataFrame, edges: DataFrame, iterations: int = 10, checkpoint_every: int = 1
+    sources: DataFrame, edges: DataFrame, iterations: int = 10, checkpoint_every: int = 3
 ) -> DataFrame:
     """Undamped link rank: rank ``1/N`` per source, then exactly ``iterations`` rounds.
 
