@@ -268,6 +268,13 @@ def shortest_paths(
     return result
 
 
+def landmark_map(paths: DataFrame) -> DataFrame:
+    """Per vertex ``id``: a map from landmark to hops (landmarks not reached are absent)."""
+    return paths.groupBy("id").agg(
+        F.map_from_entries(F.collect_list(F.struct("landmark", "hops"))).alias("distances")
+    )
+
+
 def far_vertices(paths: DataFrame, landmark: str | None = None, min_hops: int = 4) -> DataFrame:
     """Vertices at least ``min_hops`` from the landmark, by ascending hops then id."""
     rows = paths if landmark is None else paths.filter(F.col("landmark") == F.lit(landmark))

@@ -75,3 +75,12 @@ def test_having_count(spark, above):
 
     df = spark.createDataFrame([("a",), ("a",), ("b",)], "k string")
     assert {r["k"] for r in having_count(df, ["k"], above).collect()} == ({"a", "b"} if above == 0 else {"a"})
+
+
+def test_landmark_map_lists_reached_landmarks_only(spark):
+    e = _edges(spark, [("a", "b"), ("b", "c")])
+    paths = graph.shortest_paths(e, ["b", "c"], "to")
+    got = {r["id"]: r["distances"] for r in graph.landmark_map(paths).collect()}
+    assert got == {"a": {"b": 1, "c": 2}, "b": {"b": 0, "c": 1}, "c": {"c": 0}}
+    far = [tuple(r) for r in graph.far_vertices(paths, "c", 2).collect()]
+    assert far == [("a", 2)]
