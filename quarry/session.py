@@ -97,6 +97,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/quarry-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder path for intermediate data, which goes when the application ends."""
+    path = work_path(spark, name)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return f"{path}/data"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` (one Parquet dataset) inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
