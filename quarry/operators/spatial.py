@@ -57,14 +57,15 @@ def close_pairs(
 
     Returns ``(id_a, id_b, distance)`` with ``id_a < id_b``. Points are deduplicated
     on ``(id, x, y)``; when an id has several positions the smallest distance counts.
-    ``cell`` defaults to ``radius``; a point can only pair with points in cells within
-    ``ceil(radius / cell)`` steps, so copying one side to that half-neighbourhood
-    finds every pair and no pair twice. The result equals comparing all pairs.
+    ``cell`` defaults to slightly more than ``radius``, so that rounding cannot put two close
+    points more than one cell apart; a given cell that divides the radius gets one step more.
+    Copying one side to that half-neighbourhood finds every pair and no pair twice. The
+    result equals comparing all pairs.
     """
     if radius < 0:
         raise ValueError("radius must be non-negative")
-    cell = float(cell or radius or 1.0)
-    reach = max(1, math.ceil(radius / cell))
+    cell = float(cell or radius * (1 + 1e-6) or 1.0)
+    reach = math.floor(radius / cell * (1 + 1e-9)) + 1
     pts = grid_cells(
         points.select(F.col(id_col).alias("id"), F.col(x).alias("x"), F.col(y).alias("y")).distinct(),
         cell,

@@ -6,7 +6,7 @@ Input: ``patients`` (thirteen columns, ``heart_disease`` the 0/1 label).
 
 from __future__ import annotations
 
-import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -20,7 +20,7 @@ from quarry.operators.relational import describe_numeric, group_rate
 from quarry.session import read_table, work_path
 from quarry.sources.csv import read_csv_typed, write_csv
 from quarry.sources.schemas import PATIENTS_SCHEMA
-from quarry.streaming.sinks import sink_append
+from quarry.streaming.sinks import sink_append, sink_complete
 from quarry.streaming.sources import stream_csv
 
 PATIENT_COLUMNS = tuple(f.name for f in PATIENTS_SCHEMA.fields)
@@ -236,7 +236,10 @@ def fit_heart_model(train: DataFrame) -> PipelineModel:
         features=_heart_feature_columns(),
         label="label",
     )
-    return pipeline.fit(prepare_heart(train).persist())
+    rows = prepare_heart(train).persist()
+    model = pipeline.fit(rows)
+    rows.unpersist()
+    return model
 
 
 @dataclass(frozen=True)
@@ -250,9 +253,6 @@ class HeartRun:
     model: PipelineModel
 
 
-_RUNS: dict[tuple, HeartRun] = {}
-
-
 def train_heart_model(
     spark: SparkSession,
     data_dir: str,
@@ -260,19 +260,13 @@ def train_heart_model(
     share: int = 70,
     test_files: int = 10,
     folder: str | None = None,
-    reuse: bool = True,
 ) -> HeartRun:
     """Splits the records, writes both splits as CSV, fits on the training CSV, saves the model.
 
     The test split goes out as ``test_files`` CSV files with headers: they are the
     input of the scoring stream. The model is fitted on the training rows only, read
-    back with the declared schema, and saved for later scoring. Within one
-    application a run for the same input and settings is reused unless ``reuse`` is
-    false.
+    back with the declared schema, and saved for later scoring.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), seed, share, test_files)
-    if reuse and folder is None and key in _RUNS and os.path.exists(_RUNS[key].model_path.replace("file:", "")):
-        return _RUNS[key]
     base = folder or work_path(spark, "heart_model")
     split = ml.split_rows(_patients(spark, data_dir), "patient_id", seed, share)
     write_csv(split.filter(F.col("split") == "train").select(*PATIENT_COLUMNS), f"{base}/train")
@@ -280,10 +274,7 @@ def train_heart_model(
     train = read_csv_typed(spark, f"{base}/train", PATIENTS_SCHEMA)
     model = fit_heart_model(train)
     model.write().overwrite().save(f"{base}/model")
-    run = HeartRun(base, f"{base}/train", f"{base}/test", f"{base}/model", model)
-    if folder is None:
-        _RUNS[key] = run
-    return run
+    return HeartRun(base, f"{base}/train", f"{base}/test", f"{base}/model", model)
 
 
 def score_heart(model: PipelineModel, rows: DataFrame, keep=("patient_id", "heart_disease")) -> DataFrame:
@@ -344,6 +335,36 @@ def start_heart_scoring(
     return sink_append(scored, name, checkpoint, path=output_path, available_now=available_now)
 
 
+def start_heart_profile(
+    spark: SparkSession, model: PipelineModel, source_path: str, checkpoint: str, name: str = "heart_profile",
+    max_files: int = 1, available_now: bool = True,
+):
+    """Keeps scored count, positive rate and accuracy per age bin up to date in the table ``name``.
+
+    The result has one row per bin, so it is held in memory and replaced on each trigger; the
+    checkpoint lets a restart continue the counts.
+    """
+    rows = stream_csv(spark, source_path, PATIENTS_SCHEMA, max_files=max_files)
+    scored = ml.score(model, prepare_heart(rows), ["age_group", "heart_disease"])
+    profile = scored.groupBy("age_group").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("heart_disease").alias("positive_rate"),
+        ml.accuracy("heart_disease").alias("accuracy"),
+    )
+    return sink_complete(profile, name, checkpoint, available_now=available_now)
+
+
+def heart_stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the test records per age bin after all of them have arrived as a stream."""
+    run = train_heart_model(spark, data_dir)
+    name = f"heart_profile_{uuid.uuid4().hex[:8]}"
+    query = start_heart_profile(spark, run.model, run.test_path, f"{work_path(spark, name)}/checkpoint", name)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"profile stream failed: {query.exception()}")
+    return spark.table(name).select(F.col("age_group").cast("double"), "n", "positive_rate", "accuracy")
+
+
 def heart_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the scoring stream over the test files until drained; returns the appended rows."""
     run = train_heart_model(spark, data_dir)

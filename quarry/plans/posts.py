@@ -16,7 +16,7 @@ from quarry.functions.arrays import ordered_pairs_within
 from quarry.functions.strings import split_delimited, strip_all
 from quarry.operators import text, windows
 from quarry.operators.relational import top_k
-from quarry.session import read_table, utc_date, utc_instant, work_path
+from quarry.session import read_table, table_location, utc_date, utc_instant
 from quarry.sources.csv import read_csv_typed
 from quarry.sources.parquet import read_partitioned, write_partitioned
 from quarry.sources.schemas import POSTS_SCHEMA
@@ -150,7 +150,7 @@ def write_clean_posts(posts: DataFrame, path: str) -> DataFrame:
 
 def posts_dedupe(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The feed with re-delivered copies removed, written partitioned by day."""
-    return write_clean_posts(_posts(spark, data_dir), path or work_path(spark, "posts_clean"))
+    return write_clean_posts(_posts(spark, data_dir), path or table_location(spark, "posts_clean", data_dir))
 
 
 def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:

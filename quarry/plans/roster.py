@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarry.session import read_table, work_path
+from quarry.session import read_table, table_location, work_path
 from quarry.sources.parquet import read_partition, read_partitioned, write_partitioned
 
 ROSTER_SCHEMA = StructType(
@@ -61,7 +61,7 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def allstar_roster(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Builds and writes the roster; returns the written table."""
-    target = path or work_path(spark, "allstar_roster")
+    target = path or table_location(spark, "allstar_roster", data_dir)
     return write_roster(build_roster(*_inputs(spark, data_dir)), target)
 
 
@@ -83,10 +83,11 @@ def roster_team_lookup(
 ) -> DataFrame:
     """Players of one team name, read from the written roster (only that folder is read).
 
-    Without ``team_name`` the team with most roster rows is looked up.
+    ``path`` names a roster written before and is only read; without it the roster is built
+    first. Without ``team_name`` the team with most roster rows is looked up.
     """
     target = path or work_path(spark, "allstar_roster")
-    written = write_roster(build_roster(*_inputs(spark, data_dir)), target)
+    written = read_partitioned(spark, path, ROSTER_SCHEMA) if path else allstar_roster(spark, data_dir, target)
     name = team_name if team_name is not None else busiest_team_name(written)
     return read_partition(spark, target, "team_name", name, ROSTER_SCHEMA)
 

@@ -9,6 +9,7 @@ need.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -97,6 +98,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/quarry-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_location(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Where the job ``name`` keeps the table it writes for ``data_dir``; a rerun replaces it."""
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/quarry-tables/{name}-{hashlib.md5(data_dir.encode()).hexdigest()[:12]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder path for intermediate data, which goes when the application ends."""
     path = work_path(spark, name)
@@ -133,7 +140,10 @@ def utc_instant(df: DataFrame, name: str) -> Column:
     if isinstance(df.schema[name].dataType, TimestampNTZType):
         if _session_is_utc(df.sparkSession):
             return column.cast("timestamp")
-        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), column).cast("timestamp")
+        return F.make_timestamp_ltz(
+            F.year(column), F.month(column), F.day(column), F.hour(column), F.minute(column),
+            F.extract(F.lit("SECOND"), column), F.lit("UTC"),
+        )
     return column
 
 

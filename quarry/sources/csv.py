@@ -119,13 +119,14 @@ def write_csv(
     n_files: int | None = None,
     header: bool = True,
     null_value: str = "",
+    empty_value: str | None = None,
 ) -> None:
     """Write CSV with a header, replacing earlier output.
 
     ``n_files`` fixes the file count with a round-robin repartition (a stream reading
     the folder then sees that many arrivals); otherwise each task writes its own file.
-    Values are written as they are, padding included; nulls and empty strings are
-    written as ``null_value`` (both read back as null). Timestamps are written in UTC
+    Values are written as they are, padding included. Nulls are written as ``null_value``,
+    and so are empty strings unless ``empty_value`` sets them apart. Timestamps are written in UTC
     with microseconds.
     """
     out = df.repartition(n_files) if n_files else df
@@ -134,7 +135,7 @@ def write_csv(
         .options(
             header=str(header).lower(),
             nullValue=null_value,
-            emptyValue=null_value,
+            emptyValue=null_value if empty_value is None else empty_value,
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
             timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

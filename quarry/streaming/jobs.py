@@ -1,11 +1,9 @@
-"""Streaming jobs: sliding-window tag counts and model scoring on arriving rows."""
+"""Streaming jobs: sliding-window tag counts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,19 +51,3 @@ def start_trending_tags(
     if mode == "complete":
         return sink_complete(counts, name, checkpoint, every=every, available_now=available_now)
     return sink_append(counts, name, checkpoint, path=path, every=every, available_now=available_now)
-
-
-def stream_score(
-    model: PipelineModel, rows: DataFrame, prepare, keep: Sequence[str]
-) -> DataFrame:
-    """Scores arriving rows with a fitted pipeline; stateless, one output row per kept input row.
-
-    ``prepare`` is the same row preparation used for training (a function of a
-    DataFrame); rows it or the model leave out never stop the stream.
-    """
-    scored = model.transform(prepare(rows))
-    return scored.select(
-        *keep,
-        vector_to_array(F.col("probability")).getItem(1).alias("prob_1"),
-        F.col("prediction"),
-    )

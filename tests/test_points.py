@@ -86,3 +86,13 @@ def test_cell_counts_floor_towards_minus_infinity(spark):
     )
     got = {(r["cell_x"], r["cell_y"]): r["n"] for r in cell_counts(df, 0.75).collect()}
     assert got == {(-1, 0): 1, (0, 0): 1, (0, -1): 1}
+
+
+def test_pairs_next_to_cell_edges_are_found(spark):
+    cases = [(0.75, None), (0.75, 0.75), (0.75, 0.25), (0.3, 0.1), (2.0, 0.7)]
+    for radius, cell in cases:
+        xs = [-1e-20, 0.0, radius, -radius, 2 * radius, 1e6, 1e6 + radius, 3 * radius - 1e-17]
+        rows = [(i, x, 0.0) for i, x in enumerate(xs)]
+        got = {(r.id_a, r.id_b) for r in close_pairs(spark.createDataFrame(rows, "id long, x double, y double"), radius, cell).collect()}
+        want = {(i, j) for i, x, _ in rows for j, y, _ in rows if i < j and abs(x - y) <= radius}
+        assert got == want, (radius, cell)
