@@ -28,11 +28,10 @@ INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small span "
     "strike strong sub sup time tt u var".split()
 )
-# Elements that hold no readable text of the article.
-SILENT = set(
-    "script style template noscript head title svg math canvas form button select textarea option iframe object audio "
-    "video map dialog".split()
-)
+# Elements that hold no readable text of the article; the first may stand inside a line.
+SILENT_INLINE = set("script style template noscript svg math canvas button select textarea iframe object audio video map".split())
+SILENT = SILENT_INLINE | {"head", "title", "form", "option", "dialog"}
+INLINE |= SILENT_INLINE
 FURNITURE_TAGS = {"nav", "aside", "footer", "menu"}
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog alert form".split())
 # Words in class or id that mark menus, notices, adverts, sidebars and comments.

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import SPACES, word_array
+from quarry.llm.common import word_array
 from quarry.session import read_table
 
 REPEAT_WINDOW = 5
@@ -110,13 +110,15 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return repeated.select(*counts, covered.cast("long").alias("n_repeat_words"))
 
 
-def cheapest_first(counts: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> list[Rule]:
+def cheapest_first(counts: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1000) -> list[Rule]:
     """The rules by rejections per second, both measured on ``sample_rows`` documents.
 
-    The sample decides only the order. Rules that reject nothing in the sample come last,
-    cheapest first; so do all rules of an empty table.
+    The sample decides only the order. It comes from the first partitions that hold enough
+    documents and leaves out texts above a megabyte, so its cost does not follow the table.
+    Rules that reject nothing in it come last, cheapest first; so do all rules of an empty table.
     """
-    sample = counts.limit(sample_rows).persist()
+    some = counts.filter(F.octet_length(F.coalesce("text", F.lit(""))) < 1_000_000).take(sample_rows)
+    sample = counts.sparkSession.createDataFrame(some, counts.schema).persist()
 
     def timed(condition: str) -> tuple[float, int]:
         began = time.perf_counter()
