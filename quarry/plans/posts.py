@@ -162,51 +162,38 @@ def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def late_arrivals(
-    posts: DataFrame,
-    time_col: str = "posted_at",
-    delay_hours: float = 24.0,
-    chunk_rows: int = 1 << 20,
+    posts: DataFrame, arrivals: DataFrame, delay_hours: float = 24.0, chunk_seconds: int = 60
 ) -> DataFrame:
-    """Rows whose event time is more than ``delay_hours`` behind the latest one seen before.
-
-    Arrival order is the order of rows in the input files (file path, then row index
-    in the file); ``posts`` must come straight from a file read. The running maximum
-    is computed without a global sort: rows are cut into chunks of ``chunk_rows`` per
-    file, each chunk's maximum is prefix-combined over the (few) chunks, and within a
-    chunk a window bounded by the chunk size finishes the job. Returns the arrival
-    position, ``post_id``, event time, ``max_seen`` and ``hours_behind``.
+    """Deliveries of posts more than ``delay_hours`` behind the latest event time seen before.
+
+    ``arrivals`` logs each delivery (``arrival_id, post_id, arrived_at``); repeated entries count
+    once, and those of posts that ``posts`` does not hold are left out. Deliveries are ordered by
+    ``arrived_at``, then ``arrival_id``. The running maximum needs no global sort: each chunk of
+    ``chunk_seconds`` has its own, and the chunks' maxima, one row each, are carried forward.
     """
-    arrivals = posts.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.row_index").alias("row_index"),
-        "post_id",
-        utc_instant(posts, time_col).alias("event_time"),
-    ).withColumn("chunk", F.floor(F.col("row_index") / F.lit(chunk_rows)).cast("long"))
-    chunk_max = arrivals.groupBy("file_path", "chunk").agg(F.max("event_time").alias("chunk_max"))
-    before = Window.orderBy("file_path", "chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunk_max.select("file_path", "chunk", F.max("chunk_max").over(before).alias("prior_max"))
-    within = (
-        Window.partitionBy("file_path", "chunk").orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
+    events = posts.select("post_id", utc_instant(posts, "posted_at").alias("posted_at"))
+    events = events.groupBy("post_id").agg(F.max("posted_at").alias("posted_at"))
+    seconds = F.unix_timestamp(utc_instant(arrivals, "arrived_at"))
+    log = arrivals.dropDuplicates(["arrival_id"]).select(
+        "arrival_id", "post_id", "arrived_at", F.floor(seconds / chunk_seconds).alias("chunk")
     )
-    seen = arrivals.withColumn("local_max", F.max("event_time").over(within)).join(
-        prefix, ["file_path", "chunk"]
+    placed = log.join(events, "post_id")
+    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy("chunk").agg(F.max("posted_at").alias("latest")).select(
+        "chunk", F.max("latest").over(earlier).alias("carried")
     )
-    seen = seen.withColumn("max_seen", F.greatest("prior_max", "local_max"))
-    behind = (F.unix_micros("max_seen") - F.unix_micros("event_time")) / F.lit(3.6e9)
-    late = seen.filter(behind > F.lit(float(delay_hours)))
-    return late.select(
-        F.element_at(F.split("file_path", "/"), -1).alias("file_name"),
-        "row_index",
-        "post_id",
-        F.col("event_time").alias(time_col),
-        "max_seen",
-        behind.alias("hours_behind"),
+    within = (
+        Window.partitionBy("chunk").orderBy("arrived_at", "arrival_id").rowsBetween(Window.unboundedPreceding, -1)
     )
+    seen = placed.withColumn("own", F.max("posted_at").over(within)).join(carried, "chunk")
+    latest = seen.select("arrival_id", "post_id", "posted_at", F.greatest("carried", "own").alias("latest_seen"))
+    behind = F.unix_micros("latest_seen") - F.unix_micros("posted_at")
+    return latest.filter(behind > F.lit(round(delay_hours * 3_600_000_000)))
 
 
 def late_posts(spark: SparkSession, data_dir: str, delay_hours: float = 24.0) -> DataFrame:
-    """Posts that arrived more than ``delay_hours`` behind the latest event time seen so far."""
-    return late_arrivals(_posts(spark, data_dir), delay_hours=delay_hours)
+    """Deliveries that a watermark of ``delay_hours`` would drop."""
+    return late_arrivals(_posts(spark, data_dir), read_table(spark, data_dir, "post_arrivals"), delay_hours)
 
 
 # Reference SQL (DuckDB).
@@ -259,3 +246,12 @@ SELECT src, dst, count(*) AS n FROM m WHERE dst <> '' GROUP BY src, dst"""
 WORD_COUNT_SQL = """SELECT word, count(*) AS n FROM (SELECT unnest(string_split(text, ' ')) AS word FROM posts) GROUP BY word"""
 
 POSTS_DEDUPE_SQL = """SELECT DISTINCT *, CAST(posted_at AS DATE) AS post_date FROM posts"""
+
+LATE_POSTS_SQL = """WITH p AS (SELECT post_id, max(posted_at) AS posted_at FROM posts GROUP BY post_id),
+a AS (SELECT DISTINCT arrival_id, post_id, arrived_at FROM post_arrivals),
+s AS (
+    SELECT arrival_id, post_id, posted_at, max(posted_at) OVER (
+        ORDER BY arrived_at, arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_seen
+    FROM a JOIN p USING (post_id)
+)
+SELECT * FROM s WHERE posted_at < latest_seen - INTERVAL 24 HOURS"""

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "posts", "airports", "routes", "link_lines", "point_lines", "players", "teams",
-    "allstar_picks", "patients", "temp_readings",
+    "allstar_picks", "patients", "temp_readings", "post_arrivals",
 )
 
 

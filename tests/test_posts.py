@@ -2,14 +2,14 @@
 
 import datetime as dt
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.windows import tag_rows, trending_tags, windowed_tag_counts
 from quarry.plans import posts as post_jobs
+from tests.oracle import assert_same, data_dir
+from quarry.session import read_table
 from quarry.sources.schemas import POSTS_SCHEMA
-from tests.oracle import data_dir
 
 T0 = dt.datetime(2026, 6, 11, 10, 0, 0)
 
@@ -50,24 +50,14 @@ def test_top_k_breaks_ties_by_tag(spark):
     assert got == [(1, "a"), (2, "b")]
 
 
-def _brute_late(pdf, hours):
-    seen, late = None, []
-    for _, row in pdf.iterrows():
-        t = row["posted_at"]
-        if seen is not None and (seen - t).total_seconds() > hours * 3600:
-            late.append(row["post_id"])
-        seen = t if seen is None else max(seen, t)
-    return late
-
-
-@pytest.mark.parametrize("chunk_rows", [7, 1000, 1 << 20])
-def test_late_arrivals_match_a_sequential_scan(spark, chunk_rows):
-    path = f"{data_dir('sf0.01')}/posts.parquet"
-    posts = spark.read.parquet(path)
-    got = post_jobs.late_arrivals(posts, chunk_rows=chunk_rows).orderBy("row_index").collect()
-    pdf = pd.read_parquet(path, columns=["post_id", "posted_at"])
-    assert [r["post_id"] for r in got] == _brute_late(pdf, 24.0)
-    assert all(r["hours_behind"] > 24 for r in got)
+@pytest.mark.parametrize("chunk_seconds", [1, 60, 10**6])
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_late_arrivals_match_sql(spark, sf, chunk_seconds):
+    folder = data_dir(sf)
+    posts, arrivals = (read_table(spark, folder, name) for name in ("posts", "post_arrivals"))
+    late = post_jobs.late_arrivals(posts, arrivals, chunk_seconds=chunk_seconds)
+    assert late.count() > 0
+    assert_same(late, post_jobs.LATE_POSTS_SQL, folder)
 
 
 def test_cooccurrence_counts_each_post_once(spark):
