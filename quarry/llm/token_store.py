@@ -24,58 +24,44 @@ from quarry.session import read_table, scratch_path
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2000
-# Ids in one Arrow batch that a task hands back, and words it remembers.
+# Ids in one Arrow batch that a task hands back, and pieces of text it remembers.
 BATCH_IDS = 2_000_000
-MEMO_WORDS = 500_000
+MEMO_PIECES = 500_000
 # Unicode white space, as the byte-level split pattern understands it.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SPACE_AFTER_WHITE = re.compile(f"[{WHITE}] ")
-# Texts whose words are looked up together.
-GROUP = 200
+PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
-class WordEncoder:
-    """Encodes texts word by word, remembering the ids of each word as bytes.
+class PieceEncoder(dict):
+    """Encodes texts piece by piece, remembering the ids of each piece as bytes.
 
-    Byte-level tokenizers always cut a text before a space that follows another character than
-    white space, so what lies between such spaces can be encoded alone. Texts with a space
-    after white space, and all texts of tokenizers that normalize or cut otherwise, are
-    encoded whole. Strings of special tokens count as ordinary text.
+    Byte-level tokenizers cut a text before any white space that follows other characters, so
+    the pieces between such cuts can be encoded alone. Tokenizers that normalize or cut
+    otherwise encode whole texts. Strings of special tokens count as ordinary text.
     """
 
     def __init__(self, tokenizer: str):
-        self.source = tokenizer
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.after_space: dict[str, bytes] = {}
         spec = json.loads(tokenizer)
         cut = spec.get("pre_tokenizer") or {}
-        self.by_word = (
+        self.by_piece = (
             not spec.get("normalizer") and cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
             and not cut.get("add_prefix_space") and all(t["special"] for t in spec.get("added_tokens", []))
         )
 
-    @classmethod
-    def shared(cls, tokenizer: str) -> WordEncoder:
-        """The encoder of this worker process, which later tasks find with its words."""
-        kept = cls.__dict__.get("kept")
-        if kept is None or kept.source != tokenizer:
-            cls.kept = kept = cls(tokenizer)
-        return kept
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<i4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.after_space) > MEMO_WORDS:
-            self.after_space.clear()
-        words = [t.split(" ") if self.by_word and not SPACE_AFTER_WHITE.search(t) else [t] for t in texts]
-        firsts = self._ids([w.pop(0) for w in words])
-        new = list(set().union(*words).difference(self.after_space))
-        self.after_space.update(zip(new, self._ids([f" {w}" for w in new])))
-        known = self.after_space.__getitem__
-        return [np.frombuffer(b"".join([first, *map(known, w)]), dtype="<i4") for first, w in zip(firsts, words)]
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<i4").tobytes()
+        if self.by_piece:
+            self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(self) > MEMO_PIECES:
+            self.clear()
+        pieces = PIECE.findall(text) if self.by_piece else [text] if text else []
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype="<i4")
 
 
 def write_tokens(
@@ -98,14 +84,12 @@ def write_tokens(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = WordEncoder.shared(spec), 0
+        encoder, offset = PieceEncoder(spec), 0
         for batch in batches:
             start, held, found = 0, 0, []
-            for at in range(0, batch.num_rows, GROUP):
-                texts = [t or "" for t in batch.column("text").slice(at, GROUP).to_pylist()]
-                found += [np.append(ids, np.int32(end_id)) for ids in encoder.encode(texts)]
-                held += sum(map(len, found[-len(texts) :]))
-                i = at + len(texts)
+            for i, text in enumerate(batch.column("text"), 1):
+                found.append(np.append(encoder.encode(text.as_py() or ""), np.int32(end_id)))
+                held += len(found[-1])
                 if held < BATCH_IDS and i < batch.num_rows:
                     continue
                 lengths = np.array([len(f) for f in found], dtype=np.int64)
