@@ -11,10 +11,12 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,26 +26,40 @@ from quarry.session import read_table, scratch_path
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2000
-# Ids in one Arrow batch that a task hands back, and pieces of text it remembers.
-BATCH_IDS = 2_000_000
+# Pieces of text that a task remembers.
 MEMO_PIECES = 500_000
-# Unicode white space, as the byte-level split pattern understands it.
-WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-
-
-class PieceEncoder(dict):
-    """Encodes texts piece by piece, remembering the ids of each piece as bytes.
-
-    Byte-level tokenizers cut a text before any white space that follows other characters, so
-    the pieces between such cuts can be encoded alone. Tokenizers that normalize or cut
-    otherwise encode whole texts. Strings of special tokens count as ordinary text.
+# Places where a byte-level tokenizer always cuts: before white space that follows other
+# characters, and between a letter and ASCII punctuation other than an apostrophe.
+WHITE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+CUTS = [r"(\pL)([!-&(-/:-@\[-`{-~])", f"([^{WHITE}])([{WHITE}])"]
+# Words that the tokenizer's split pattern keeps whole, so that its merges can be applied directly.
+WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+# Byte-level vocabularies write printable bytes as themselves and number the others from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))
+
+
+def cut_texts(texts: pa.Array) -> pa.ListArray:
+    """Cuts each text into pieces that a byte-level tokenizer encodes alone as it does in the text."""
+    unused = map(chr, range(0xF0000, 0x110000))
+    mark = next(c for c in unused if not pc.any(pc.match_substring(texts, c)).as_py())
+    for cut in CUTS:
+        texts = pc.replace_substring_regex(texts, cut, rf"\1{mark}\2")
+    return pc.split_pattern(texts, mark)
+
+
+class PieceEncoder:
+    """Encodes batches of texts, each distinct piece of them once, and remembers the ids of pieces.
+
+    Tokenizers that normalize or cut in other places encode whole texts. Strings of special
+    tokens count as ordinary text.
     """
 
     def __init__(self, tokenizer: str):
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         spec = json.loads(tokenizer)
         cut = spec.get("pre_tokenizer") or {}
         self.by_piece = (
@@ -51,17 +67,38 @@ class PieceEncoder(dict):
             and not cut.get("add_prefix_space") and all(t["special"] for t in spec.get("added_tokens", []))
         )
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<i4").tobytes()
+    def piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as little-endian 32-bit integers."""
+        if len(self.known) > MEMO_PIECES:
+            self.known.clear()
+        return [self.known.get(piece) or self.learn(piece) for piece in pieces]
+
+    def learn(self, piece: str) -> bytes:
+        if self.by_piece and WORD.fullmatch(piece):
+            plain = piece.replace(" ", chr(BYTE_CHARS[32]))
+            letters = plain if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARS)
+            ids = [token.id for token in self.merges.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self.known[piece] = found = array("i", ids).tobytes()
+        return found
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text, closed by ``end_id``; a null text is that id alone."""
+        texts = texts.cast(pa.large_string()).fill_null("")
         if self.by_piece:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        if len(self) > MEMO_PIECES:
-            self.clear()
-        pieces = PIECE.findall(text) if self.by_piece else [text] if text else []
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype="<i4")
+            cut = cut_texts(texts)
+        else:
+            cut = pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
+        pieces = cut.flatten().dictionary_encode()
+        ids = [*self.piece_ids(pieces.dictionary.to_pylist()), np.int32(end_id).tobytes()]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        table = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+        # The last entry of the table follows the pieces of every text.
+        after = np.cumsum(cut.value_lengths())
+        found = table.take(pa.array(np.insert(pieces.indices.to_numpy(), after, len(ids) - 1)))
+        starts = found.offsets.to_numpy()[np.append(0, after + np.arange(1, len(texts) + 1))]
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), found.values)
 
 
 def write_tokens(
@@ -86,21 +123,12 @@ def write_tokens(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = PieceEncoder(spec), 0
         for batch in batches:
-            start, held, found = 0, 0, []
-            for i, text in enumerate(batch.column("text"), 1):
-                found.append(np.append(encoder.encode(text.as_py() or ""), np.int32(end_id)))
-                held += len(found[-1])
-                if held < BATCH_IDS and i < batch.num_rows:
-                    continue
-                lengths = np.array([len(f) for f in found], dtype=np.int64)
-                ends = np.cumsum(lengths)
-                ids = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(found)))
-                part = batch.slice(start, i - start)
-                yield pa.record_batch(
-                    [part.column("shard"), part.column("doc_id"), pa.array(offset + ends - lengths), pa.array(lengths), ids],
-                    ["shard", "doc_id", "offset", "n_tokens", "ids"],
-                )
-                offset, start, held, found = offset + int(ends[-1]), i, 0, []
+            ids = encoder.encode(batch.column("text"), end_id)
+            lengths = ids.value_lengths().to_numpy().astype(np.int64)
+            starts = offset + np.cumsum(lengths) - lengths
+            offset += int(lengths.sum())
+            columns = [batch.column("shard"), batch.column("doc_id"), pa.array(starts), pa.array(lengths), ids]
+            yield pa.record_batch(columns, ["shard", "doc_id", "offset", "n_tokens", "ids"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     encoded = placed.mapInArrow(run, f"shard int, doc_id {kind}, offset long, n_tokens long, ids array<int>")
@@ -117,14 +145,15 @@ def write_tokens(
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids``; ``start`` counts the ids of all documents before.
 
-    Shard sizes come from the length column alone, one row per shard.
+    Shard sizes come from the length column alone. They are broadcast: one small row for each task
+    that wrote the files, so the ids are not shuffled.
     """
     stored = spark.read.parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = stored.groupBy("shard").agg(F.sum("n_tokens").alias("size")).select(
         "shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base")
     )
-    return stored.join(shards, "shard").select("doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    return stored.join(F.broadcast(shards), "shard").select("doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
 def id_checksums(tokens: DataFrame) -> DataFrame:
