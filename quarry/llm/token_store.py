@@ -26,7 +26,8 @@ from quarry.session import read_table, scratch_path
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2000
-# Pieces of text that a task remembers.
+# Bytes of text that a task encodes at once (a longer text goes alone), and pieces it remembers.
+SLICE_BYTES = 4 << 20
 MEMO_PIECES = 500_000
 # Places where a byte-level tokenizer always cuts: before white space that follows other
 # characters, and between a letter and ASCII punctuation other than an apostrophe.
@@ -101,6 +102,14 @@ class PieceEncoder:
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), found.values)
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` whose texts have about ``SLICE_BYTES`` together."""
+    read = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64)
+    bounds = [0, *(np.flatnonzero(np.diff(read // SLICE_BYTES)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        yield batch.slice(start, end - start)
+
+
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -122,12 +131,12 @@ def write_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = PieceEncoder(spec), 0
-        for batch in batches:
-            ids = encoder.encode(batch.column("text"), end_id)
+        for part in (part for batch in batches for part in slices(batch)):
+            ids = encoder.encode(part.column("text"), end_id)
             lengths = ids.value_lengths().to_numpy().astype(np.int64)
             starts = offset + np.cumsum(lengths) - lengths
             offset += int(lengths.sum())
-            columns = [batch.column("shard"), batch.column("doc_id"), pa.array(starts), pa.array(lengths), ids]
+            columns = [part.column("shard"), part.column("doc_id"), pa.array(starts), pa.array(lengths), ids]
             yield pa.record_batch(columns, ["shard", "doc_id", "offset", "n_tokens", "ids"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
