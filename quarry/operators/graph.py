@@ -152,13 +152,13 @@ def pagerank(
 
     There is no damping factor and no convergence test, unlike the damped form of
     Brin and Page (1998): rank held by pages without out-links leaks away, and pages
-    that receive nothing disappear. Edges are hash-partitioned by source and
-    checkpointed once, so each round only shuffles the rank table; the rank table is
-    checkpointed every ``checkpoint_every`` rounds. Returns ``(page, rank)`` by
-    descending rank.
+    that receive nothing disappear. Edges and their out-degrees are computed and
+    checkpointed once; the rank table is checkpointed every ``checkpoint_every``
+    rounds. Adaptive execution splits the links of a very large page in each round's
+    join. Returns ``(page, rank)`` by descending rank.
     """
-    weighted = cut_lineage(with_out_degree(edges).repartition("src"))
-    ranks = initial_ranks(sources, edges).select("page", "rank")
+    weighted = cut_lineage(with_out_degree(edges))
+    ranks = sources.select("page", (F.lit(1.0) / sources.agg(F.count(F.lit(1))).scalar()).alias("rank"))
     for i in range(iterations):
         ranks = rank_step(ranks, weighted)
         if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
@@ -219,7 +219,6 @@ def shortest_paths(
     edges: DataFrame,
     landmarks: DataFrame | Iterable[str],
     direction: str = "to",
-    max_hops: int | None = None,
 ) -> DataFrame:
     """Unweighted hop counts between every vertex and each landmark.
 
@@ -237,7 +236,7 @@ def shortest_paths(
         landmarks = spark.createDataFrame([(str(x),) for x in landmarks], "landmark string")
     here, there = ("dst", "src") if direction == "to" else ("src", "dst")
     steps = cut_lineage(
-        edges.select(F.col(here).alias("id"), F.col(there).alias("next")).distinct().repartition("id")
+        edges.select(F.col(here).alias("id"), F.col(there).alias("next")).distinct()
     )
     vertices = graph_vertices(edges)
     start = (
@@ -250,7 +249,7 @@ def shortest_paths(
     levels = [frontier]
     reached = frontier.select("id", "landmark")
     hops = 0
-    while max_hops is None or hops < max_hops:
+    while True:
         hops += 1
         candidates = frontier.join(steps, "id").select(F.col("next").alias("id"), "landmark").distinct()
         fresh = candidates.join(reached, ["id", "landmark"], "left_anti").select(
