@@ -1,12 +1,14 @@
 """Document operators against brute force on small made-up rows: nulls, empty and long texts,
 repeated rows, clashing column names and empty tables."""
 
+import itertools
 import os
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -16,7 +18,7 @@ from quarry.llm.decontamination import benchmark_overlap
 from quarry.llm.mixing import mix_sources
 from quarry.llm.quality_classifier import quality_scores
 from quarry.llm.quality_rules import RULES, cheapest_first, judge, text_counts
-from quarry.llm.token_store import id_checksums, read_tokens, write_tokens
+from quarry.llm.token_store import SLICE_BYTES, PieceEncoder, id_checksums, read_tokens, slices, write_tokens
 from quarry.llm.toxicity import toxicity_scores
 from quarry.session import read_table
 from tests.oracle import data_dir
@@ -179,6 +181,24 @@ def test_token_files(spark, docs, tmp_root):
     assert sums == Counter(zlib.crc32(np.array(ids, dtype="<u4").tobytes()) for _, ids in want)
 
 
+def test_pieces_encode_as_in_their_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.encode_special_tokens = True
+    atoms = [" ", "  ", "\n", "\n\n", "\t", "a", "Bc's", "'ll", "'", "!", "12", "\x1c", "\u3000", "\x85", "ß!", "日本", "\U000f0000"]
+    texts = [None, "", *("".join(t) for t in itertools.product(atoms, repeat=3))]
+    want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
+    assert PieceEncoder(spec).encode(pa.array(texts), 7).to_pylist() == want
+
+
+def test_slices_keep_every_row():
+    texts = ["a" * (SLICE_BYTES // 3)] * 7 + [None, "", "b" * (3 * SLICE_BYTES), "c"]
+    parts = list(slices(pa.record_batch([pa.array(texts)], ["text"])))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    assert len(parts) > 3 and all(part.num_rows for part in parts)
+
+
 @pytest.mark.parametrize("scores, label, fold", [(quality_scores, "quality", (4, 2)), (toxicity_scores, "toxic", (3, 1))])
 def test_held_out_accuracy(spark, scores, label, fold):
     folder = data_dir("sf0.1")
