@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from quarry.session import read_table, scratch_path
 
@@ -29,24 +31,57 @@ PAGE_ROWS = 2000
 # Bytes of text that a task encodes at once (a longer text goes alone), and pieces it remembers.
 SLICE_BYTES = 4 << 20
 MEMO_PIECES = 500_000
-# Places where a byte-level tokenizer always cuts: before white space that follows other
-# characters, and between a letter and ASCII punctuation other than an apostrophe.
-WHITE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CUTS = [r"(\pL)([!-&(-/:-@\[-`{-~])", f"([^{WHITE}])([{WHITE}])"]
+# Words that are encoded in one call.
+LINE_WORDS = 20_000
+
+
+def byte_class(chars: str) -> np.ndarray:
+    """For each byte, whether it is one of these ASCII characters."""
+    return np.isin(np.arange(256), list(chars.encode()))
+
+
+WHITE_BYTES = byte_class(" \t\n\v\f\r")
+LETTER_BYTES = byte_class(string.ascii_letters)
+MARK_BYTES = byte_class(string.punctuation.replace("'", ""))
 # Words that the tokenizer's split pattern keeps whole, so that its merges can be applied directly.
-WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+$"
 # Byte-level vocabularies write printable bytes as themselves and number the others from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-BYTE_CHARS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))
+BYTE_CHARS = np.arange(256, dtype="<u2")
+BYTE_CHARS[[b for b in range(256) if b not in PRINTABLE]] = range(256, 512 - len(PRINTABLE))
+
+
+@lru_cache(maxsize=1)
+def load_tokenizer(spec: str) -> Tokenizer:
+    """The tokenizer that ``spec`` describes, loaded once per worker process."""
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
-def cut_texts(texts: pa.Array) -> pa.ListArray:
-    """Cuts each text into pieces that a byte-level tokenizer encodes alone as it does in the text."""
-    unused = map(chr, range(0xF0000, 0x110000))
-    mark = next(c for c in unused if not pc.any(pc.match_substring(texts, c)).as_py())
-    for cut in CUTS:
-        texts = pc.replace_substring_regex(texts, cut, rf"\1{mark}\2")
-    return pc.split_pattern(texts, mark)
+def cut_texts(texts: pa.LargeStringArray) -> pa.LargeListArray:
+    """Cuts each text into pieces that a byte-level tokenizer encodes alone as it does in the text.
+
+    Such tokenizers always cut before white space that follows another character, and between a
+    letter and punctuation other than an apostrophe. Only some of these places are used: ASCII
+    white space after an ASCII or two-byte character, and ASCII punctuation after an ASCII letter.
+    """
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    text = np.frombuffer(data or b"", dtype=np.uint8)[ends[0] : ends[-1]]
+    solid = (text < 0x80) & ~WHITE_BYTES[text]
+    solid[1:] |= (text[:-1] >= 0xC3) & (text[:-1] < 0xE0)
+    cut = np.zeros(len(text) + 1, dtype=bool)
+    cut[1:-1] = (solid[:-1] & WHITE_BYTES[text[1:]]) | (LETTER_BYTES[text[:-1]] & MARK_BYTES[text[1:]])
+    cut[ends - ends[0]] = True
+    bounds = np.flatnonzero(cut)
+    pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(text))
+    return pa.LargeListArray.from_arrays(pa.array(np.searchsorted(bounds, ends - ends[0])), pieces)
+
+
+def byte_letters(text: str) -> str:
+    """The text as byte-level vocabularies write it: one character for each byte."""
+    return BYTE_CHARS[np.frombuffer(text.encode(), dtype=np.uint8)].tobytes().decode("utf-16-le")
 
 
 class PieceEncoder:
@@ -58,31 +93,36 @@ class PieceEncoder:
 
     def __init__(self, tokenizer: str):
         self.known: dict[str, bytes] = {}
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        self.merges = self.tokenizer.model
+        self.tokenizer = load_tokenizer(tokenizer)
         spec = json.loads(tokenizer)
         cut = spec.get("pre_tokenizer") or {}
         self.by_piece = (
             not spec.get("normalizer") and cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
             and not cut.get("add_prefix_space") and all(t["special"] for t in spec.get("added_tokens", []))
         )
+        self.lines = Tokenizer(self.tokenizer.model)
+        self.lines.pre_tokenizer = Split(byte_letters("\n"), "isolated")
 
-    def piece_ids(self, pieces: list[str]) -> list[bytes]:
+    def piece_ids(self, pieces: pa.Array) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
         if len(self.known) > MEMO_PIECES:
             self.known.clear()
-        return [self.known.get(piece) or self.learn(piece) for piece in pieces]
-
-    def learn(self, piece: str) -> bytes:
-        if self.by_piece and WORD.fullmatch(piece):
-            plain = piece.replace(" ", chr(BYTE_CHARS[32]))
-            letters = plain if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARS)
-            ids = [token.id for token in self.merges.tokenize(letters)]
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self.known[piece] = found = array("i", ids).tobytes()
-        return found
+        names = pieces.to_numpy(zero_copy_only=False).tolist()
+        self.learn(pieces.filter(pa.array([name not in self.known for name in names], pa.bool_())))
+        return [self.known[name] for name in names]
+
+    def learn(self, pieces: pa.Array) -> None:
+        """Applies the merges to words as lines of one text, whose ids part at the line ends; encodes other pieces alone."""
+        is_word = pc.and_(pc.match_substring_regex(pieces, WORD), self.by_piece)
+        words = pieces.filter(is_word).to_pylist()
+        for start in range(0, len(words), LINE_WORDS):
+            lines = words[start : start + LINE_WORDS]
+            letters = byte_letters("\n".join([*lines, ""]))
+            ids = np.array(self.lines.encode_batch_fast([letters], add_special_tokens=False)[0].ids, dtype="<i4")
+            ends, data = (np.flatnonzero(ids == ids[-1]) * 4).tolist(), ids.tobytes()
+            self.known.update((word, data[a + 4 : b]) for word, a, b in zip(lines, [-4, *ends], ends))
+        for piece in pieces.filter(pc.invert(is_word)).to_pylist():
+            self.known[piece] = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, closed by ``end_id``; a null text is that id alone."""
@@ -90,9 +130,9 @@ class PieceEncoder:
         if self.by_piece:
             cut = cut_texts(texts)
         else:
-            cut = pa.ListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int32()), texts)
+            cut = pa.LargeListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int64()), texts)
         pieces = cut.flatten().dictionary_encode()
-        ids = [*self.piece_ids(pieces.dictionary.to_pylist()), np.int32(end_id).tobytes()]
+        ids = [*self.piece_ids(pieces.dictionary), np.int32(end_id).tobytes()]
         ends = np.cumsum([0, *map(len, ids)]) // 4
         table = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
         # The last entry of the table follows the pieces of every text.
