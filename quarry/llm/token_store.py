@@ -28,7 +28,7 @@ from quarry.session import read_table, scratch_path
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2000
-# Bytes of text that a task encodes at once (a longer text goes alone), and pieces it remembers.
+# Bytes of text that a task encodes at once (a longer text goes alone), and pieces a worker remembers.
 SLICE_BYTES = 4 << 20
 MEMO_PIECES = 500_000
 # Words that are encoded in one call.
@@ -51,14 +51,6 @@ BYTE_CHARS = np.arange(256, dtype="<u2")
 BYTE_CHARS[[b for b in range(256) if b not in PRINTABLE]] = range(256, 512 - len(PRINTABLE))
 
 
-@lru_cache(maxsize=1)
-def load_tokenizer(spec: str) -> Tokenizer:
-    """The tokenizer that ``spec`` describes, loaded once per worker process."""
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 def cut_texts(texts: pa.LargeStringArray) -> pa.LargeListArray:
     """Cuts each text into pieces that a byte-level tokenizer encodes alone as it does in the text.
 
@@ -93,7 +85,8 @@ class PieceEncoder:
 
     def __init__(self, tokenizer: str):
         self.known: dict[str, bytes] = {}
-        self.tokenizer = load_tokenizer(tokenizer)
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True
         spec = json.loads(tokenizer)
         cut = spec.get("pre_tokenizer") or {}
         self.by_piece = (
@@ -142,6 +135,12 @@ class PieceEncoder:
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), found.values)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder of this worker process; later tasks find the pieces it has learnt."""
+    return PieceEncoder(tokenizer)
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` whose texts have about ``SLICE_BYTES`` together."""
     read = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64)
@@ -170,7 +169,7 @@ def write_tokens(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = PieceEncoder(spec), 0
+        encoder, offset = worker_encoder(spec), 0
         for part in (part for batch in batches for part in slices(batch)):
             ids = encoder.encode(part.column("text"), end_id)
             lengths = ids.value_lengths().to_numpy().astype(np.int64)
