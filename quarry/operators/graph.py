@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.lineage import cut_lineage
+from quarry.operators.lineage import cut_lineage, saved
 
 
 def graph_vertices(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -278,3 +278,88 @@ def far_vertices(paths: DataFrame, landmark: str | None = None, min_hops: int =
     """Vertices at least ``min_hops`` from the landmark, by ascending hops then id."""
     rows = paths if landmark is None else paths.filter(F.col("landmark") == F.lit(landmark))
     return rows.filter(F.col("hops") >= min_hops).select("id", "hops").orderBy("hops", "id")
+
+
+def _signature(df: DataFrame, *cols: str):
+    """Row count and order-free hash sum, by which a loop sees that nothing has changed."""
+    return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cols).cast("decimal(20,0)"))).first()
+
+
+def smallest_linked(links: DataFrame) -> DataFrame:
+    """``node, root``: the smallest node that each node of ``links`` (``a, b``) can reach.
+
+    Links count both ways. Every round points the larger neighbours of a node, then the smaller
+    ones, at the smallest of them. Rounds go on until nothing changes; their number grows with
+    the logarithm of the longest chain. Minima combine before the shuffle, so a node with very
+    many links is no burden. Nodes linked to nothing but themselves are absent.
+    """
+
+    def nearest(edges: DataFrame) -> DataFrame:
+        return edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+
+    edges = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct(), "links")
+    state = None
+    while True:
+        new_state = _signature(edges, "a", "b")
+        if new_state == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = new_state
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = both.join(nearest(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = nearest(large)
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+            least.select("a", F.col("m").alias("b"))
+        )
+        edges = saved(small.filter("a <> b").distinct(), "links")
+
+
+def smallest_upstream(labels: DataFrame, edges: DataFrame, steps: int = 4) -> DataFrame:
+    """``id, label``: the smallest label from which a path leads to each vertex, its own included.
+
+    Labels travel ``steps`` edges between two writes, until none changes.
+    """
+    links, state = edges.select(F.col("src").alias("id"), "dst"), None
+    while True:
+        for _ in range(steps):
+            sent = labels.join(links, "id").select(F.col("dst").alias("id"), "label")
+            labels = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
+        labels = saved(labels, "labels")
+        new_state = _signature(labels, "id", "label")
+        if new_state == state:
+            return labels
+        state = new_state
+
+
+def round_trip_regions(edges: DataFrame) -> DataFrame:
+    """``id, region``: the smallest vertex that each vertex can reach and be reached from.
+
+    These are the strongly connected components. Each round puts the vertices in a new random
+    order and labels each with the first vertex upstream of it; those that can also go back to that
+    vertex, within the same label, make up its region. No region has two labels, so the rest goes
+    on with the edges inside labels. The number of rounds grows with the logarithm of the graph.
+    """
+    left, edges = saved(graph_vertices(edges), "vertices"), saved(edges.select("src", "dst").filter("src <> dst").distinct(), "edges")
+    found, turn = None, 0
+    while True:
+        order = left.select("id", F.struct(F.xxhash64("id", F.lit(turn)).alias("place"), F.col("id").alias("first")).alias("label"))
+        label = smallest_upstream(order, edges)
+        ends = label.select(F.col("id").alias("dst"), F.col("label").alias("dst_label"))
+        inside = saved(
+            edges.join(label.withColumnRenamed("id", "src"), "src").join(ends, "dst").filter("label = dst_label").select("src", "dst"),
+            "inside",
+        )
+        back = smallest_upstream(order, inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        judged = saved(label.join(back.withColumnRenamed("label", "back"), "id"), "judged")
+        settled = judged.filter("label = back").select("id", F.col("label.first").alias("first"))
+        found = settled if found is None else found.unionByName(settled)
+        left, turn = judged.filter("label <> back").select("id"), turn + 1
+        if left.isEmpty():
+            break
+        edges = saved(
+            inside.join(left.withColumnRenamed("id", "src"), "src", "left_semi").join(
+                left.withColumnRenamed("id", "dst"), "dst", "left_semi"
+            ),
+            "edges",
+        )
+    names = found.groupBy("first").agg(F.min("id").alias("region"))
+    return found.join(names, "first").select("id", "region")

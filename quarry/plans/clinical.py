@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from quarry.functions.bands import AGE_SPLITS, bin_index, label_bands
 from quarry.functions.strings import strip
 from quarry.operators import ml
 from quarry.operators.relational import describe_numeric, group_rate
 from quarry.session import read_table, work_path
-from quarry.sources.csv import read_csv_typed, write_csv
+from quarry.sources.csv import read_csv_inferred, read_csv_typed, write_csv
 from quarry.sources.schemas import PATIENTS_SCHEMA
 from quarry.streaming.sinks import sink_append, sink_complete
 from quarry.streaming.sources import stream_csv
@@ -310,6 +311,60 @@ def heart_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.confusion_matrix(heart_classifier(spark, data_dir), "heart_disease")
 
 
+
+def heart_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Accuracy and ROC AUC of the heart model on each fold, fitted on the other folds.
+
+    Copies of a record share a fold, so no record is scored by a model that has seen it. Folds
+    without a scored record are left out; ``auc`` is null where all scored records have one label.
+    """
+    rows = ml.split_rows(_patients(spark, data_dir), "patient_id", seed).withColumn("fold", F.col("bucket") % folds)
+    usable = prepare_heart(rows).select(*PATIENT_COLUMNS, "fold").persist()
+    sizes = dict(usable.groupBy("fold").count().collect())
+    results = []
+    for fold in sorted(sizes):
+        n_train = sum(sizes.values()) - sizes[fold]
+        if not n_train:
+            continue
+        scored = score_heart(fit_heart_model(usable.filter(F.col("fold") != fold)), usable.filter(F.col("fold") == fold)).persist()
+        n, right, labels = scored.agg(
+            F.count(F.lit(1)), ml.accuracy("heart_disease"), F.countDistinct("heart_disease")
+        ).first()
+        if n:
+            auc = ml.roc_auc(scored, "heart_disease") if labels > 1 else None
+            results.append((fold, n_train, n, right, auc))
+        scored.unpersist()
+    usable.unpersist()
+    return spark.createDataFrame(results, "fold int, n_train long, n_test long, accuracy double, auc double")
+
+
+def start_patient_ingest(
+    spark: SparkSession, train_path: str, source_path: str, output_path: str, checkpoint: str, name: str = "patients_arrived",
+    max_files: int = 1, available_now: bool = True,
+):
+    """Appends clinical CSV files to a typed Parquet table as they arrive.
+
+    Names and types are learnt from the training file; whole numbers get 64 bits, so later files
+    may hold larger ones. The checkpoint lets a restart continue without losing or repeating rows.
+    """
+    learnt = read_csv_inferred(spark, train_path).schema
+    whole = (IntegerType, LongType)
+    schema = StructType([StructField(f.name, LongType() if isinstance(f.dataType, whole) else f.dataType) for f in learnt])
+    rows = stream_csv(spark, source_path, schema, max_files=max_files)
+    return sink_append(rows, name, checkpoint, path=output_path, available_now=available_now)
+
+
+def ingest_patients(spark: SparkSession, train_path: str, source_path: str) -> DataFrame:
+    """All records of the files in ``source_path``, taken in as a stream, in the declared column types."""
+    out = work_path(spark, "patients_arrived")
+    name = f"patients_arrived_{uuid.uuid4().hex[:8]}"
+    query = start_patient_ingest(spark, train_path, source_path, f"{out}/table", f"{out}/checkpoint", name)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"ingest stream failed: {query.exception()}")
+    return spark.read.parquet(f"{out}/table").select(*[F.col(f.name).cast(f.dataType) for f in PATIENTS_SCHEMA])
+
+
 HEART_STREAM_COLUMNS = ("patient_id", "age", "sex", "heart_disease")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph
 from quarry.operators.relational import top_k
 from quarry.session import read_table
-from quarry.sources.text import link_edges_from_lines, link_tokens
+from quarry.sources.text import link_edges_from_lines, link_tokens, read_lines
 
 
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,33 @@ def dead_end_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.dead_ends(_tokens(spark, data_dir))
 
 
+
+def index_link_files(spark: SparkSession, files: str | list[str], index_path: str) -> None:
+    """Writes the reverse link index of page-link text files to ``index_path``: ``page, sources``."""
+    edges = link_edges_from_lines(read_lines(spark, files), "value")
+    graph.reverse_index(edges).write.mode("overwrite").parquet(index_path)
+
+
+def refresh_link_index(spark: SparkSession, index_path: str, files: str | list[str], merged_path: str) -> DataFrame:
+    """Merges newly delivered link files into a stored index; returns the pages that gained referrers.
+
+    Only the stored index and the new files are read. The merged index goes to ``merged_path``,
+    where ``added`` keeps the referrers that this delivery brought. Returns ``page, is_new, added,
+    n_sources``.
+    """
+    stored = spark.read.parquet(index_path).select("page", F.col("sources").alias("old"))
+    arrived = graph.reverse_index(link_edges_from_lines(read_lines(spark, files), "value"))
+    none = F.array().cast("array<string>")
+    old, new = F.coalesce("old", none), F.coalesce("sources", none)
+    merged = stored.join(arrived, "page", "full").select(
+        "page", F.array_sort(F.array_union(old, new)).alias("sources"), F.array_sort(F.array_except(new, old)).alias("added")
+    )
+    merged.write.mode("overwrite").parquet(merged_path)
+    return spark.read.parquet(merged_path).filter(F.size("added") > 0).select(
+        "page", (F.size("added") == F.size("sources")).alias("is_new"), "added", F.size("sources").cast("long").alias("n_sources")
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above, over a view ``link_lines``.
 
 _LINK_TOKENS = r"""

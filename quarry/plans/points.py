@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import is_finite
-from quarry.operators import spatial
+from quarry.operators import graph, spatial
 from quarry.session import read_table
 from quarry.sources.points import parse_points
 
@@ -39,6 +39,21 @@ def airport_close_pairs(spark: SparkSession, data_dir: str, radius: float = 0.75
     return spatial.close_pairs(points, radius=radius)
 
 
+def point_clusters(spark: SparkSession, data_dir: str, radius: float = 0.75) -> DataFrame:
+    """Points that hang together through chains of close pairs: ``id, cluster, n_points``.
+
+    A cluster is named by its smallest id; a point without close neighbours is one of its own.
+    """
+    points = points_parse(spark, data_dir)
+    pairs = spatial.close_pairs(points, radius=radius)
+    roots = graph.smallest_linked(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    members = points.select("id").distinct().join(roots.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("root", "id").alias("cluster")
+    )
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_points"))
+    return members.join(sizes, "cluster").select("id", "cluster", "n_points")
+
+
 # Reference SQL (DuckDB): the parse, then brute force over all pairs.
 
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -82,3 +97,15 @@ pairs AS (
     FROM p a JOIN p b ON a.id < b.id
 )
 SELECT id_a, id_b, min(distance) AS distance FROM pairs WHERE distance <= 0.75 GROUP BY id_a, id_b"""
+
+POINT_CLUSTERS_SQL = f"""WITH RECURSIVE {_PARSED},
+near AS (
+    SELECT DISTINCT a.id AS a, b.id AS b FROM distinct_points a JOIN distinct_points b ON a.id <> b.id
+    WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 0.75
+),
+reach AS (
+    SELECT DISTINCT id, id AS other FROM distinct_points
+    UNION
+    SELECT r.id, n.b FROM reach r JOIN near n ON n.a = r.other
+)
+SELECT id, min(other) AS cluster, count(*) AS n_points FROM reach GROUP BY id"""

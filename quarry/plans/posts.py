@@ -55,6 +55,23 @@ def hourly_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(F.col("window_start").alias("hour_start"), "tag", "n")
 
 
+def rising_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per clock hour, the ``k`` tags used most above their own hourly average of the day before.
+
+    Returns ``hour_start, rank, tag, n, before``; ``before`` counts the uses in the 24 hours that
+    precede the hour. Gains are compared as ``24 * n - before``, in whole numbers.
+    """
+    counts = hourly_tag_counts(spark, data_dir).filter(F.col("tag") != "")
+    hour = F.unix_timestamp("hour_start")
+    day_before = Window.partitionBy("tag").orderBy(hour).rangeBetween(-24 * 3600, -3600)
+    gains = counts.withColumn("before", F.coalesce(F.sum("n").over(day_before), F.lit(0))).withColumn(
+        "gain", 24 * F.col("n") - F.col("before")
+    )
+    best = Window.partitionBy("hour_start").orderBy(F.desc("gain"), "tag")
+    ranked = gains.filter("gain > 0").withColumn("rank", F.row_number().over(best))
+    return ranked.filter(F.col("rank") <= k).select("hour_start", "rank", "tag", "n", "before")
+
+
 def tag_counts_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag occurrences per language code (null language is its own group)."""
     tags = windows.tag_rows(_posts(spark, data_dir), keep=["lang"])
@@ -212,6 +229,19 @@ FROM w GROUP BY window_start, tag HAVING count(*) > 100"""
 HOURLY_TAG_COUNTS_SQL = f"""WITH {_TAGS}
 SELECT time_bucket(INTERVAL 1 HOUR, posted_at) AS hour_start, tag, count(*) AS n FROM tags GROUP BY 1, 2"""
 
+RISING_TAGS_SQL = f"""WITH {_TAGS},
+c AS (
+    SELECT time_bucket(INTERVAL 1 HOUR, posted_at) AS hour_start, tag, count(*) AS n FROM tags WHERE tag <> '' GROUP BY 1, 2
+),
+g AS (
+    SELECT c.hour_start, c.tag, c.n, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS before
+    FROM c LEFT JOIN c p ON p.tag = c.tag AND p.hour_start < c.hour_start AND p.hour_start >= c.hour_start - INTERVAL 24 HOUR
+    GROUP BY c.hour_start, c.tag, c.n
+)
+SELECT hour_start, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY 24 * n - before DESC, tag) AS INTEGER) AS rank,
+       tag, n, before
+FROM g WHERE 24 * n > before QUALIFY rank <= 10"""
+
 TAG_COUNTS_BY_LANG_SQL = f"""WITH {_TAGS}
 SELECT lang, tag, count(*) AS n FROM tags GROUP BY lang, tag"""
 

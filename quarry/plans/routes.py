@@ -170,6 +170,14 @@ def export_allowed_codes(spark: SparkSession, path: str, country: str = DEFAULT_
     return airports.filter(usable).select("iata").distinct()
 
 
+
+def round_trip_regions(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Regions in which every airport can be reached from every other: ``id, region, n_airports``."""
+    regions = graph.round_trip_regions(_edges(spark, data_dir, country))
+    sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n_airports"))
+    return regions.join(sizes, "region").select("id", "region", "n_airports")
+
+
 # Reference SQL (DuckDB).
 
 _EDGES = """allowed AS (
@@ -241,3 +249,12 @@ def _route_rank_sql(iterations: int) -> str:
 
 
 ROUTE_PAGERANK_SQL = _route_rank_sql(10)
+
+ROUND_TRIP_REGIONS_SQL = f"""WITH RECURSIVE {_EDGES},
+reach AS (
+    SELECT id, id AS other FROM vertices
+    UNION
+    SELECT r.id, e.dst FROM reach r JOIN edges e ON e.src = r.other
+)
+SELECT a.id, min(a.other) AS region, count(*) AS n_airports
+FROM reach a JOIN reach b ON a.id = b.other AND a.other = b.id GROUP BY a.id"""
