@@ -123,23 +123,24 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     return parser.blocks
 
 
-# A template node is a list: key, characters of text, text digest or CHANGES, children.
+# A template node is a list: key, characters of text, pages that hold it, digest of all text in it or CHANGES, children.
 
 
 def page_tree(blocks: list[tuple[str, str]]) -> list:
     """The tree of ``(path, text)`` blocks; siblings with equal keys are one node."""
-    root = ["", 0, 0, []]
+    root = ["", 0, 1, 0, []]
     for path, text in blocks:
+        data = text.encode("utf-8", "surrogatepass") + b"\n"
         node = root
-        node[1] += len(text)
-        for key in path.split("/"):
-            child = next((c for c in node[3] if c[0] == key), None)
-            if child is None:
-                child = [key, 0, 0, []]
-                node[3].append(child)
-            node = child
+        for key in [None, *path.split("/")]:
+            if key is not None:
+                child = next((c for c in node[4] if c[0] == key), None)
+                if child is None:
+                    child = [key, 0, 1, 0, []]
+                    node[4].append(child)
+                node = child
             node[1] += len(text)
-        node[2] = zlib.crc32(text.encode("utf-8", "surrogatepass"), node[2])
+            node[3] = zlib.crc32(data, node[3])
     return root
 
 
@@ -148,7 +149,7 @@ def _align(a: list, b: list) -> tuple[int, list[tuple[int | None, int | None]]]:
 
     Returns the number of matched nodes and the order-preserving pairing of their children.
     """
-    left, right = a[3], b[3]
+    left, right = a[4], b[4]
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     gain = {}
     for i, x in enumerate(left):
@@ -170,31 +171,31 @@ def _align(a: list, b: list) -> tuple[int, list[tuple[int | None, int | None]]]:
 
 
 def merge_trees(a: list, b: list) -> list:
-    """One tree of both: matched nodes add up, the others are kept where they stand."""
-    children = []
+    """One tree of both: matched nodes add up, and so do siblings that only stand in another order."""
+    children: dict[str, list] = {}
     for i, j in _align(a, b)[1]:
-        if i is None or j is None:
-            children.append(a[3][i] if j is None else b[3][j])
-        else:
-            children.append(merge_trees(a[3][i], b[3][j]))
-    return [a[0], a[1] + b[1], a[2] if a[2] == b[2] else CHANGES, children]
+        for child in ([] if i is None else [a[4][i]]) + ([] if j is None else [b[4][j]]):
+            key = child[0]
+            children[key] = merge_trees(children[key], child) if key in children else child
+    return [a[0], a[1] + b[1], a[2] + b[2], a[3] if a[3] == b[3] else CHANGES, [*children.values()]]
 
 
-def _changes(node: list) -> bool:
-    return node[2] == CHANGES or any(map(_changes, node[3]))
+def _repeats(node: list, pages: int) -> bool:
+    """Whether the node reads the same wherever it occurs, on two pages at least and on most of ``pages``."""
+    return node[3] != CHANGES and node[2] >= 2 and 2 * node[2] > pages
 
 
 def wrapper(tree: list) -> tuple[str, list[str]]:
     """The path of the article's region and the paths of template nodes inside it.
 
     The region is the first ``article`` or ``main``, or else the smallest element with nine tenths
-    of the text. Within it, a marked-up part that reads the same on all pages is template, but
-    only if something beside it changes; plain paragraphs and headings are always content.
+    of the text. Within it, a marked-up part that reads the same on most pages is template;
+    plain paragraphs and headings are always content. The pages of ``tree`` all differ.
     """
     path, node = [], tree
-    while node[3]:
-        named = [c for c in node[3] if c[0].split(".")[0] in ARTICLE_TAGS]
-        largest = max(named or node[3], key=lambda c: c[1])
+    while node[4]:
+        named = [c for c in node[4] if c[0].split(".")[0] in ARTICLE_TAGS]
+        largest = max(named or node[4], key=lambda c: c[1])
         if not named and (largest[0].split(".")[0] in TEXT_TAGS or largest[1] < DOMINANT * node[1]):
             break
         path.append(largest[0])
@@ -204,26 +205,34 @@ def wrapper(tree: list) -> tuple[str, list[str]]:
     fixed = []
 
     def visit(node: list, path: list[str]) -> None:
-        if any(map(_changes, node[3])) or node[2] == CHANGES:
-            for child in node[3]:
-                at = [*path, child[0]]
-                if not _changes(child) and "." in child[0]:
-                    fixed.append("/".join(at))
-                else:
-                    visit(child, at)
+        for child in node[4]:
+            at = [*path, child[0]]
+            if "." in child[0] and _repeats(child, tree[2]):
+                fixed.append("/".join(at))
+            else:
+                visit(child, at)
 
     visit(node, path)
     return "/".join(path), fixed
 
 
 def _host_trees(blocks: DataFrame) -> DataFrame:
-    """``host, tree``: trees of all pages of a host, merged where they lie, then in two steps."""
+    """``host, tree``: trees of a host's pages, merged in each partition, then in two steps.
+
+    Pages with the same text outside furniture count once, so that copies of a page prove nothing.
+    """
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = [[(b["path"], b["text"]) for b in found.as_py() if not b["furniture"]] for found in batch.column("blocks")]
+            trees = pa.array([json.dumps(page_tree(page)) if page else None for page in pages], pa.string())
+            yield pa.record_batch([batch.column("host"), trees], ["host", "tree"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees: dict[str, list] = {}
         for batch in batches:
-            for host, found in zip(batch.column("host").to_pylist(), batch.column("blocks")):
-                tree = page_tree([(b["path"], b["text"]) for b in found.as_py() if not b["furniture"]])
+            for host, text in zip(batch.column("host").to_pylist(), batch.column("tree")):
+                tree = json.loads(text.as_py())
                 trees[host] = merge_trees(trees[host], tree) if host in trees else tree
         yield pa.record_batch([pa.array(trees, pa.string()), pa.array(map(json.dumps, trees.values()), pa.string())], ["host", "tree"])
 
@@ -234,7 +243,8 @@ def _host_trees(blocks: DataFrame) -> DataFrame:
             merged = tree if merged is None else merge_trees(merged, tree)
         return pa.table({"host": table.column("host")[:1], "tree": [json.dumps(merged)]})
 
-    part = blocks.select("host", "blocks").mapInArrow(gather, "host string, tree string")
+    single = blocks.select("host", "blocks").mapInArrow(grow, "host string, tree string").dropna(subset=["tree"]).distinct()
+    part = single.mapInArrow(gather, "host string, tree string")
     salted = part.withColumn("salt", F.spark_partition_id() % 64)
     return salted.groupBy("host", "salt").applyInArrow(combine, "host string, tree string").groupBy("host").applyInArrow(
         combine, "host string, tree string"

@@ -34,6 +34,22 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     ])
 
 
+def test_main_text_keeps_marked_parts_of_single_pages(spark):
+    def page(body):
+        return f"<article>{body}<div class='terms'>All rights reserved</div></article>"
+
+    quote = "<div class='pull quote'>Said once</div>"
+    bodies = ["<p>One</p>" + quote, "<p>One</p>" + quote, "<p>Two</p>", "<p>Three</p><table id='prices'><tr><td>7</table>"]
+    rows = [(i, f"http://a.x/{i}", page(b)) for i, b in enumerate(bodies)]
+    # One page has the same part in another order and with text of its own.
+    rows += [(i, f"http://b.x/{i}", f"<article><p>{i}</p><div class='note'>Same</div></article>") for i in (4, 5)]
+    rows += [(6, "http://b.x/6", "<article><div class='note'>Own</div><p>6</p></article>")]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {
+        0: "One\nSaid once", 1: "One\nSaid once", 2: "Two", 3: "Three\n7", 4: "4\nSame", 5: "5\nSame", 6: "Own\n6",
+    }
+
+
 def test_blocks_of_broken_markup():
     assert [b[2] for b in page_blocks("<p>a<p>b</b></div><li>c<li>d <!-- x --> e<table><tr><td>f<td>g")] == list("abc") + ["d e", "f", "g"]
 
