@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a layout. Their element trees are aligned by simple tree matching
-into one tree per host, which records how much text each node carries and whether it ever
+into one tree per host, which records how many pages have each node and whether its text ever
 changes. From it follow the region that holds the article and the nodes that repeat word
-for word on every page; a page's text is what its region holds besides those.
+for word on most pages; a page's text is what its region holds besides those.
 """
 
 from __future__ import annotations
@@ -123,24 +123,28 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     return parser.blocks
 
 
-# A template node is a list: key, characters of text, pages that hold it, digest of all text in it or CHANGES, children.
+# A template node is a list: key, share of its pages' text summed over them, pages that hold it, digest of all text in it
+# or CHANGES, children, digest of the text outside its children or CHANGES.
+WHOLE = 1_000_000_000  # the share of a page's root
 
 
 def page_tree(blocks: list[tuple[str, str]]) -> list:
     """The tree of ``(path, text)`` blocks; siblings with equal keys are one node."""
-    root = ["", 0, 1, 0, []]
+    root = ["", 0, 1, 0, [], 0]
+    total = max(sum(len(text) for _, text in blocks), 1)
     for path, text in blocks:
         data = text.encode("utf-8", "surrogatepass") + b"\n"
         node = root
-        for key in [None, *path.split("/")]:
-            if key is not None:
+        for depth, key in enumerate(["", *path.split("/")] if path else [""]):
+            if depth:
                 child = next((c for c in node[4] if c[0] == key), None)
                 if child is None:
-                    child = [key, 0, 1, 0, []]
+                    child = [key, 0, 1, 0, [], 0]
                     node[4].append(child)
                 node = child
-            node[1] += len(text)
+            node[1] += len(text) * WHOLE // total
             node[3] = zlib.crc32(data, node[3])
+        node[5] = zlib.crc32(data, node[5])
     return root
 
 
@@ -177,37 +181,58 @@ def merge_trees(a: list, b: list) -> list:
         for child in ([] if i is None else [a[4][i]]) + ([] if j is None else [b[4][j]]):
             key = child[0]
             children[key] = merge_trees(children[key], child) if key in children else child
-    return [a[0], a[1] + b[1], a[2] + b[2], a[3] if a[3] == b[3] else CHANGES, [*children.values()]]
+    whole, own = (a[k] if a[k] == b[k] else CHANGES for k in (3, 5))
+    return [a[0], a[1] + b[1], a[2] + b[2], whole, [*children.values()], own]
 
 
-def _repeats(node: list, pages: int) -> bool:
+def _repeats(node: list, pages: int, digest: int = 3) -> bool:
     """Whether the node reads the same wherever it occurs, on two pages at least and on most of ``pages``."""
-    return node[3] != CHANGES and node[2] >= 2 and 2 * node[2] > pages
+    return node[digest] != CHANGES and node[2] >= 2 and 2 * node[2] > pages
 
 
-def wrapper(tree: list) -> tuple[str, list[str]]:
-    """The path of the article's region and the paths of template nodes inside it.
-
-    The region is the first ``article`` or ``main``, or else the smallest element with nine tenths
-    of the text. Within it, a marked-up part that reads the same on most pages is template;
-    plain paragraphs and headings are always content. The pages of ``tree`` all differ.
-    """
+def _article(tree: list) -> list[str] | None:
+    """The path of the first ``article`` or ``main`` on the way down the elements with nine tenths of the text."""
     path, node = [], tree
     while node[4]:
         named = [c for c in node[4] if c[0].split(".")[0] in ARTICLE_TAGS]
-        largest = max(named or node[4], key=lambda c: c[1])
-        if not named and (largest[0].split(".")[0] in TEXT_TAGS or largest[1] < DOMINANT * node[1]):
-            break
+        largest = max(named or node[4], key=lambda c: (c[1], c[0]))
         path.append(largest[0])
-        node = largest
         if named:
+            return path
+        if largest[0].split(".")[0] in TEXT_TAGS or largest[1] < DOMINANT * node[1]:
             break
+        node = largest
+    return None
+
+
+def _varying(tree: list) -> list[str]:
+    """The path of the smallest element that holds all text but what repeats on most pages."""
+    path, node = [], tree
+    while not node[5] or _repeats(node, tree[2], 5):
+        varying = [c for c in node[4] if not _repeats(c, tree[2])]
+        if len(varying) != 1 or varying[0][0].split(".")[0] in TEXT_TAGS:
+            break
+        node = varying[0]
+        path.append(node[0])
+    return path
+
+
+def wrapper(tree: list) -> tuple[str, list[str]]:
+    """The path of the article's region and the paths of template nodes inside it.
+
+    The region is the first ``article`` or ``main``, or else the smallest element that holds all
+    text that varies. Within it, a part that reads the same on most pages is template, except
+    for plain paragraphs and headings. The pages of ``tree`` all differ.
+    """
+    path, node = _article(tree) or _varying(tree), tree
+    for key in path:
+        node = next(c for c in node[4] if c[0] == key)
     fixed = []
 
     def visit(node: list, path: list[str]) -> None:
         for child in node[4]:
             at = [*path, child[0]]
-            if "." in child[0] and _repeats(child, tree[2]):
+            if child[0] not in TEXT_TAGS and _repeats(child, tree[2]):
                 fixed.append("/".join(at))
             else:
                 visit(child, at)

@@ -50,6 +50,21 @@ def test_main_text_keeps_marked_parts_of_single_pages(spark):
     }
 
 
+def test_main_text_keeps_all_that_varies_without_an_article_element(spark):
+    def page(n, size):
+        return (
+            f"<body><div class='top'>My site</div><div class='post'><h1>Title {n}</h1><p>Intro {n}</p>"
+            f"<div class='body'><p>{'long ' * size}{n}</p></div></div><div class='bottom'>Write to us</div></body>"
+        )
+
+    sizes = [100, 100, 90_000]
+    rows = [(n, f"http://a.x/{n}", page(n, size)) for n, size in enumerate(sizes)] + [(3, "http://b.x/", page(3, 100))]
+    rows += [(n, f"http://c.x/{n}", f"Loose<p>{n}</p>") for n in (4, 5)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {n: f"Title {n}\nIntro {n}\n{'long ' * size}{n}" for n, size in enumerate([*sizes, 100])}
+    assert got == want | {3: f"My site\n{want[3]}\nWrite to us", 4: "Loose\n4", 5: "Loose\n5"}
+
+
 def test_blocks_of_broken_markup():
     assert [b[2] for b in page_blocks("<p>a<p>b</b></div><li>c<li>d <!-- x --> e<table><tr><td>f<td>g")] == list("abc") + ["d e", "f", "g"]
 
