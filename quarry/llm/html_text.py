@@ -32,6 +32,8 @@ INLINE = set(
 SILENT_INLINE = set("script style template noscript svg math canvas button select textarea iframe object audio video map".split())
 SILENT = SILENT_INLINE | {"head", "title", "form", "option", "dialog"}
 INLINE |= SILENT_INLINE
+# What may stand in a head; anything else begins the body.
+HEAD_TAGS = set("base basefont bgsound link meta noframes noscript script style template title".split())
 FURNITURE_TAGS = {"nav", "aside", "footer", "menu"}
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog alert form".split())
 # Words in class or id that mark menus, notices, adverts, sidebars and comments.
@@ -70,7 +72,16 @@ class _Blocks(HTMLParser):
         self.flush()
         del self.open[index:]
 
+    def end_head(self) -> None:
+        """Closes a head whose end tag is left out."""
+        while self.open and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in VOID:
             self.text.append(" ")
             return
@@ -101,15 +112,19 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                if tag in INLINE:
+                if tag in SILENT_INLINE:
+                    del self.open[i:]
+                elif tag in INLINE:
                     del self.open[i]
                 else:
                     self.close_to(i)
                 return
-            if tag in INLINE and self.open[i][0] not in INLINE:
+            if tag in INLINE - SILENT_INLINE and self.open[i][0] not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not any(o[3] for o in self.open):
             self.text.append(data)
 

@@ -69,6 +69,21 @@ def test_blocks_of_broken_markup():
     assert [b[2] for b in page_blocks("<p>a<p>b</b></div><li>c<li>d <!-- x --> e<table><tr><td>f<td>g")] == list("abc") + ["d e", "f", "g"]
 
 
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<html><head><title>t</title><body><p>a", ["a"]),
+        ("<head><title>t</title><meta charset=utf-8><noscript><p>n</p></noscript><p>a", ["a"]),
+        ("<head><title>t</title>\n a<p>b", ["a", "b"]),
+        ("<div><select><option>A<option>B</select>a<p>b</div>", ["a", "b"]),
+        ("<div><object><param name=x></object>a<p>b</div>", ["a", "b"]),
+        ("<p>a<p><svg><g><path></svg>b", ["a", "b"]),
+    ],
+)
+def test_text_goes_on_after_elements_without_an_end_tag(html, texts):
+    assert [b[2] for b in page_blocks(html)] == texts
+
+
 @pytest.mark.parametrize("segment", [1 << 20, 50])
 def test_archives_round_trip(spark, tmp_root, segment):
     same = "é<p>€" * 400
