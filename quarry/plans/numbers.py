@@ -7,16 +7,34 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import read_table
 
 
+# Segments that a row is cut into at once.
+BLOCK = 4096
+
+
+def _segments(ranges: DataFrame, length: int) -> DataFrame:
+    """``range_id, lo, hi, copies, start, end``: the parts of each distinct range, nulls for an empty one."""
+    distinct = ranges.groupBy("range_id", "lo", "hi").agg(F.count("*").alias("copies"))
+    cut = distinct.withColumns({"start": F.greatest("lo", F.lit(2).cast("long")), "end": F.col("hi")})
+    cut = cut.withColumn("start", F.when(F.col("lo").isNotNull() & (F.col("start") <= F.col("end")), F.col("start")))
+    for size in (length * BLOCK, length):
+        starts = F.when(F.col("start").isNotNull(), F.sequence("start", "end", F.lit(size).cast("long")))
+        cut = cut.select("range_id", "lo", "hi", "copies", "end", F.explode_outer(starts).alias("start"))
+        cut = cut.withColumn("end", F.col("start") + F.least(F.lit(size - 1), F.col("end") - F.col("start")))
+    return cut
+
+
 def count_primes(ranges: DataFrame, segment: int = 1 << 20) -> DataFrame:
     """``range_id, lo, hi, n_primes`` for ranges that include both ends.
 
-    Each range is sieved in segments of bounded length by the primes up to the root of its
-    end, so memory does not follow the range. Empty ranges, and those with a null end, count
-    no prime. Overlapping and repeated ranges are each counted.
+    Ranges are cut into segments of bounded length, which are dealt evenly to all tasks and
+    sieved by the primes up to the root of their end, so neither memory nor the longest task
+    follows the widest range. Empty ranges, and those with a null end, count no prime.
+    Overlapping and repeated ranges are each counted.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,24 +52,27 @@ def count_primes(ranges: DataFrame, segment: int = 1 << 20) -> DataFrame:
                 small = np.flatnonzero(prime)
             return small[: np.searchsorted(small, root, side="right")]
 
-        def count(lo: int | None, hi: int | None) -> int:
-            if lo is None or hi is None:
+        def count(start: int | None, end: int | None) -> int:
+            if start is None or end is None:
                 return 0
-            total = 0
-            for start in range(max(lo, 2), hi + 1, segment):
-                end = min(start + segment - 1, hi)
-                prime = np.ones(end - start + 1, dtype=bool)
-                root = int(end**0.5) + 1
-                for p in primes_to(root).tolist():
-                    prime[max(p * p, -(-start // p) * p) - start :: p] = False
-                total += int(prime.sum())
-            return total
+            prime = np.ones(end - start + 1, dtype=bool)
+            root = int(end**0.5) + 1
+            for p in primes_to(root).tolist():
+                prime[max(p * p, -(-start // p) * p) - start :: p] = False
+            return int(prime.sum())
 
         for batch in batches:
-            found = [count(a, b) for a, b in zip(batch.column("lo").to_pylist(), batch.column("hi").to_pylist())]
-            yield pa.record_batch([*batch.columns, pa.array(found, pa.int64())], ["range_id", "lo", "hi", "n_primes"])
+            found = [count(a, b) for a, b in zip(batch.column("start").to_pylist(), batch.column("end").to_pylist())]
+            columns = [batch.column(c) for c in keys]
+            yield pa.record_batch([*columns, pa.array(found, pa.int64())], [*keys, "n_primes"])
 
-    return ranges.select("range_id", "lo", "hi").mapInArrow(run, "range_id long, lo long, hi long, n_primes long")
+    keys = ["range_id", "lo", "hi", "copies"]
+    # A given number of partitions, as adaptive execution would join these few bytes into one.
+    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = _segments(ranges, segment).repartition(tasks).mapInArrow(run, "range_id long, lo long, hi long, copies long, n_primes long")
+    summed = counted.groupBy(*keys).agg(F.sum("n_primes").alias("n_primes"))
+    repeated = F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")
+    return summed.select("range_id", "lo", "hi", "n_primes", repeated).drop("copy")
 
 
 def prime_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Prime counts per range against trial division."""
 
-from quarry.plans.numbers import count_primes
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from quarry.plans.numbers import _segments, count_primes
 
 
 def _is_prime(n):
@@ -13,3 +17,12 @@ def test_counts_equal_trial_division(spark):
     got = {r.range_id: r.n_primes for r in count_primes(rows, segment=64).collect()}
     assert got[1] == 1204
     assert got == {i: sum(map(_is_prime, range(lo, hi + 1))) if lo is not None else 0 for i, lo, hi in ranges}
+
+
+def test_wide_ranges_are_cut_and_repeated_ones_kept(spark):
+    rows = spark.createDataFrame([(1, 0, 1000), (1, 0, 1000), (None, 5, 7), (2, 2**63 - 9, 2**63 - 1)], "range_id long, lo long, hi long")
+    parts = _segments(rows, 100).filter("range_id = 1").orderBy("start").select("start", "end", "copies").collect()
+    assert [tuple(p) for p in parts] == [(k, min(k + 99, 1000), 2) for k in range(2, 1001, 100)]
+    assert _segments(rows, 100).filter("range_id = 2").agg(F.sum(F.col("end") - F.col("start"))).first()[0] == 8
+    got = Counter(tuple(r) for r in count_primes(rows.filter("hi < 5000"), segment=100).collect())
+    assert got == Counter({(1, 0, 1000, 168): 2, (None, 5, 7, 2): 1})
