@@ -2,7 +2,7 @@
 
 A benchmark item is cut into windows of ten words. A document can hold a window only if it
 holds the window's rarest shingle, so only that one is joined; its place in the window fixes
-where the window would begin. Each candidate is then compared word by word.
+where the window would begin, and so whether the document is long enough. Each candidate is then compared word by word.
 """
 
 from __future__ import annotations
@@ -70,9 +70,8 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     parts = saved(parts.filter(F.col("shingle") == F.coalesce(*own)).distinct(), "benchmark-shingles")
     keys = saved(parts.select("shingle").distinct(), "benchmark-keys")
     keys = F.broadcast(keys) if keys.count() <= BROADCAST_SHINGLES else keys
-    placed = _shingles(
-        docs.select("doc_id", "text_key", plain_words(F.col("text")).alias("words")), ["doc_id", "text_key"], sizes
-    )
+    words = docs.select("doc_id", "text_key", plain_words(F.col("text")).alias("words"))
+    placed = _shingles(words.withColumn("n_words", F.size("words")), ["doc_id", "text_key", "n_words"], sizes)
     located = saved(placed.join(keys, "shingle"), "benchmark-matches")
     rarity = located.groupBy("shingle").count()
     rarest = (
@@ -84,8 +83,11 @@ def _candidates(docs: DataFrame, windows: DataFrame) -> DataFrame:
     prefixes = rarest.join(windows, "words").select(
         F.col("rarest.shingle").alias("shingle"), F.col("rarest.pos").alias("offset"), "words", "items"
     )
-    starts = located.join(saved(prefixes, "benchmark-prefixes"), "shingle").filter(F.col("pos") >= F.col("offset"))
-    place = F.struct((F.col("pos") - F.col("offset")).alias("start"), "words", "items")
+    start = F.col("pos") - F.col("offset")
+    starts = located.join(saved(prefixes, "benchmark-prefixes"), "shingle").filter(
+        (start >= 0) & (start + F.size("words") <= F.col("n_words"))
+    )
+    place = F.struct(start.alias("start"), "words", "items")
     return starts.groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key")).agg(
         F.collect_set(place).alias("found")
     )

@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import simhash
-from quarry.llm.decontamination import benchmark_overlap
+from quarry.llm.decontamination import _candidates, benchmark_overlap, item_windows
 from quarry.llm.mixing import mix_sources
 from quarry.llm.quality_classifier import quality_scores
 from quarry.llm.quality_rules import RULES, cheapest_first, judge, text_counts
@@ -153,6 +154,14 @@ def test_benchmark_overlap(spark, docs):
     assert sum(r.n_hit for r in benchmark_overlap(docs, bench.limit(0)).collect()) == 0
 
 
+def test_windows_that_would_pass_the_end_are_no_candidates(spark):
+    window = _text(*range(10))
+    texts = [(1, f"x {window}"), (2, _text(*range(9))), (3, _text(*range(1, 10))), (4, _text(*range(1, 10), 50))]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").withColumn("text_key", F.xxhash64("text"))
+    found = _candidates(rows, item_windows(spark.createDataFrame([("i", window)], "item_id string, text string"))).collect()
+    assert [(r.of_id, [f.start for f in r.found]) for r in found] == [(1, [1])]
+
+
 def test_mixing(spark, docs):
     rows = mix_sources(docs).collect()
     assert len(rows) == len(ROWS) and all(0 <= r.copies <= 3 for r in rows)
