@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +56,15 @@ def bounded_labels(labels: DataFrame, label_col: str, max_rows: int, id_col: str
 def id_remainder(id_col: str, divisor: int) -> Column:
     """CRC-32 of the id as text modulo ``divisor``: a fold that any tool can reproduce."""
     return F.crc32(F.col(id_col).cast("string")) % divisor
+
+
+def summed(rows: DataFrame, read: Callable[[pa.RecordBatch], np.ndarray], kind: str = "double") -> np.ndarray:
+    """The sum of ``read(batch)`` over all rows: each task adds up its own, Spark the tasks' sums."""
+    schema = pa.list_(pa.float64() if kind == "double" else pa.int64())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [sum(read(batch) for batch in batches if batch.num_rows)]
+        yield pa.record_batch([pa.array([f.tolist() for f in found if np.size(f) > 1], schema)], ["part"])
+
+    parts = rows.mapInArrow(run, f"part array<{kind}>").select(F.posexplode("part").alias("place", "value"))
+    return np.array([total for _, total in sorted(parts.groupBy("place").agg(F.sum("value")).collect())])

@@ -13,7 +13,6 @@ import string
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +83,7 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer: str):
+        self.spec = tokenizer
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
@@ -96,6 +96,17 @@ class PieceEncoder:
         self.lines = Tokenizer(self.tokenizer.model)
         self.lines.pre_tokenizer = Split(byte_letters("\n"), "isolated")
 
+    @classmethod
+    def shared(cls, tokenizer: str) -> PieceEncoder:
+        """The encoder of this worker process; later tasks find the pieces it has learnt.
+
+        The class travels with the job and is one and the same in all tasks of a worker.
+        """
+        last = getattr(cls, "last", None)
+        if last is None or last.spec != tokenizer:
+            last = cls.last = cls(tokenizer)
+        return last
+
     def piece_ids(self, pieces: pa.Array) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
         if len(self.known) > MEMO_PIECES:
@@ -135,12 +146,6 @@ class PieceEncoder:
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), found.values)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(tokenizer: str) -> PieceEncoder:
-    """The encoder of this worker process; later tasks find the pieces it has learnt."""
-    return PieceEncoder(tokenizer)
-
-
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` whose texts have about ``SLICE_BYTES`` together."""
     read = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(), dtype=np.int64)
@@ -169,7 +174,7 @@ def write_tokens(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = worker_encoder(spec), 0
+        encoder, offset = PieceEncoder.shared(spec), 0
         for part in (part for batch in batches for part in slices(batch)):
             ids = encoder.encode(part.column("text"), end_id)
             lengths = ids.value_lengths().to_numpy().astype(np.int64)

@@ -214,7 +214,7 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MA
     About ``max_fit_rows`` labelled documents at most enter the fit.
     """
     chosen = bounded_labels(labels, "toxic", max_fit_rows)
-    rows = saved(docs.join(F.broadcast(chosen), "doc_id").select("text", "label"), "toxicity-fit")
+    rows = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), "toxicity-fit")
     return score_toxicity(docs, fit_toxicity(rows))
 
 
