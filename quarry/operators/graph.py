@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.lineage import cut_lineage, saved
+from quarry.operators.lineage import Levels, cut_lineage, saved
 
 
 def graph_vertices(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -225,9 +225,9 @@ def shortest_paths(
     ``direction='to'`` counts edges on a shortest path from the vertex to the
     landmark; ``'from'`` from the landmark to the vertex. A landmark that is not a
     vertex gives nothing; unreachable pairs are absent; a landmark is 0 hops from
-    itself. Breadth-first by levels for all landmarks at once: each level joins the
-    frontier to the edges, removes pairs already reached and is checkpointed; the
-    loop ends when a level is empty. Returns ``(id, landmark, hops)``.
+    itself. Breadth-first by levels for all landmarks at once: each level joins the last
+    one to the edges, removes pairs already reached and is added to the table of them;
+    the loop ends when a level is empty. Returns ``(id, landmark, hops)``.
     """
     if direction not in ("to", "from"):
         raise ValueError("direction must be 'to' or 'from'")
@@ -235,36 +235,13 @@ def shortest_paths(
     if not isinstance(landmarks, DataFrame):
         landmarks = spark.createDataFrame([(str(x),) for x in landmarks], "landmark string")
     here, there = ("dst", "src") if direction == "to" else ("src", "dst")
-    steps = cut_lineage(
-        edges.select(F.col(here).alias("id"), F.col(there).alias("next")).distinct()
-    )
-    vertices = graph_vertices(edges)
-    start = (
-        landmarks.select("landmark")
-        .distinct()
-        .join(vertices, F.col("landmark") == F.col("id"), "left_semi")
-        .select(F.col("landmark").alias("id"), "landmark", F.lit(0).alias("hops"))
-    )
-    frontier = cut_lineage(start)
-    levels = [frontier]
-    reached = frontier.select("id", "landmark")
-    hops = 0
-    while True:
-        hops += 1
-        candidates = frontier.join(steps, "id").select(F.col("next").alias("id"), "landmark").distinct()
-        fresh = candidates.join(reached, ["id", "landmark"], "left_anti").select(
-            "id", "landmark", F.lit(hops).alias("hops")
-        )
-        fresh = cut_lineage(fresh)
-        if fresh.isEmpty():
-            break
-        levels.append(fresh)
-        reached = reached.unionByName(fresh.select("id", "landmark"))
-        frontier = fresh
-    result = levels[0]
-    for level in levels[1:]:
-        result = result.unionByName(level)
-    return result
+    steps = saved(edges.select(F.col(here).alias("id"), F.col(there).alias("next")).distinct(), "steps")
+    start = landmarks.select("landmark").distinct().join(graph_vertices(edges), F.col("landmark") == F.col("id"), "left_semi")
+    reached = Levels(start.select(F.col("landmark").alias("id"), "landmark"), "hops")
+    while not reached.part(reached.depth).isEmpty():
+        ahead = reached.part(reached.depth).join(steps, "id").select(F.col("next").alias("id"), "landmark").distinct()
+        reached.put(reached.depth + 1, ahead.join(reached.all(), ["id", "landmark"], "left_anti"))
+    return reached.all().withColumnRenamed("level", "hops")
 
 
 def landmark_map(paths: DataFrame) -> DataFrame:

@@ -28,3 +28,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Levels:
+    """A table that grows by one part for each level of a search; ``level`` tells the parts apart.
+
+    All parts lie in one Parquet folder, so the plan of a level stays as small as that of the first,
+    however deep the search goes. Without ``path`` the folder goes when the application ends.
+    """
+
+    def __init__(self, first: DataFrame, name: str = "levels", path: str | None = None):
+        self.spark, self.schema, self.depth = first.sparkSession, first.schema, 0
+        self.path = path or scratch_path(self.spark, name)
+        self.put(0, first)
+
+    def put(self, level: int, rows: DataFrame) -> None:
+        rows.select(self.schema.names).write.parquet(f"{self.path}/level={level}")
+        self.depth = max(self.depth, level)
+
+    def part(self, level: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/level={level}")
+
+    def all(self) -> DataFrame:
+        """The rows of all levels so far, with their ``level``."""
+        return self.spark.read.schema(self.schema).parquet(self.path)

@@ -66,14 +66,14 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def trim_columns(df: DataFrame) -> DataFrame:
-    """Strips white space from column names, and from string values (other types kept)."""
+def trim_columns(df: DataFrame, characters: str | None = None) -> DataFrame:
+    """Strips column names and string values (other types kept): of white space, or of ``characters`` only."""
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if field.dataType.simpleString() == "string":
-            c = strip(c)
-        cols.append(c.alias(field.name.strip()))
+            c = strip(c) if characters is None else F.trim(c, F.lit(characters))
+        cols.append(c.alias(field.name.strip(characters)))
     return df.select(*cols)
 
 

@@ -10,9 +10,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.lineage import saved
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Length of the great circle between two points given in degrees."""
+    half_lat, half_lon = F.sin(F.radians(lat_b - lat_a) / 2), F.sin(F.radians(lon_b - lon_a) / 2)
+    chord = half_lat * half_lat + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half_lon * half_lon
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
 
 def grid_cells(points: DataFrame, cell: float, x: str = "x", y: str = "y") -> DataFrame:
     """Adds ``cell_x, cell_y``: ``floor(x / cell)``, ``floor(y / cell)``, towards minus infinity."""
@@ -101,3 +113,45 @@ def close_pairs(
         F.sqrt(dx * dx + dy * dy).alias("distance"),
     ).filter(F.col("distance") <= F.lit(float(radius)))
     return within.groupBy("id_a", "id_b").agg(F.min("distance").alias("distance"))
+
+
+def nearest_neighbours(points: DataFrame, k: int = 5, levels: int = 24) -> DataFrame:
+    """The ``k`` nearest other ids of every id, ties by id: ``id, rank, neighbor, distance``.
+
+    Points are ``id, x, y`` with finite coordinates. The plane is cut into grids, each with cells half
+    as wide as the last. A point looks around itself in the finest grid whose cell holds more than
+    ``k`` ids: its k nearest lie no farther away than that cell's diagonal, so within two cells each
+    way. Nothing has to be searched twice, and a lone point looks as far as it must.
+
+    Ids at one place count as one point with the first ``k + 1`` of them, as no search needs more.
+    """
+    points = saved(points.select("id", "x", "y").distinct(), "points")
+    box = points.agg(F.min("x"), F.min("y"), F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))).first()
+    left, bottom, side = box[0] or 0.0, box[1] or 0.0, (box[2] or 1.0) * (1 + 1e-9)
+    # Cells are a trifle wider than their share, so that rounding can't put a neighbour a cell too far.
+    level = F.posexplode(F.array(*[F.lit(side / 2**i * (1 + 1e-6)) for i in range(levels)])).alias("level", "cell")
+
+    def placed(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select(*columns, "x", "y", level).select(
+            *columns, "x", "y", "level",
+            F.floor((F.col("x") - left) / F.col("cell")).alias("cx"), F.floor((F.col("y") - bottom) / F.col("cell")).alias("cy"),
+        )
+
+    first = Window.partitionBy("x", "y").orderBy("id")
+    members = points.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= k + 1)
+    # One place for each id, so that an id is not counted twice.
+    once = points.groupBy("id").agg(F.min(F.struct("x", "y")).alias("at")).select("id", "at.x", "at.y")
+    crowded = placed(once).groupBy("level", "cx", "cy").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > k)
+    finest = placed(points, "id").join(crowded, ["level", "cx", "cy"]).groupBy("id", "x", "y").agg(F.max("level").alias("finest"))
+    seekers = placed(points.join(finest, ["id", "x", "y"], "left"), "id", "finest").filter(F.col("level") == F.coalesce("finest", F.lit(0)))
+    seekers = saved(seekers.drop("finest"), "seekers")
+    used = [r["level"] for r in seekers.select("level").distinct().collect()]
+    around = F.array(*[F.struct((F.col("cx") + i).alias("cx"), (F.col("cy") + j).alias("cy")) for i in range(-2, 3) for j in range(-2, 3)])
+    looks = seekers.select("id", "x", "y", "level", F.inline(around))
+    there = placed(members, "id").filter(F.col("level").isin(used)).withColumnsRenamed({"id": "neighbor", "x": "to_x", "y": "to_y"})
+    dx, dy = F.col("x") - F.col("to_x"), F.col("y") - F.col("to_y")
+    near = looks.join(there, ["level", "cx", "cy"]).filter("id <> neighbor").select("id", "neighbor", F.sqrt(dx * dx + dy * dy).alias("distance"))
+    ranked = near.groupBy("id", "neighbor").agg(F.min("distance").alias("distance")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor"))
+    )
+    return ranked.filter(F.col("rank") <= k).select("id", "rank", "neighbor", "distance")

@@ -17,9 +17,9 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from quarry.functions.bands import AGE_SPLITS, bin_index, label_bands
 from quarry.functions.strings import strip
 from quarry.operators import ml
-from quarry.operators.relational import describe_numeric, group_rate
+from quarry.operators.relational import describe_numeric, group_rate, trim_columns
 from quarry.session import read_table, work_path
-from quarry.sources.csv import read_csv_inferred, read_csv_typed, write_csv
+from quarry.sources.csv import read_csv, read_csv_inferred, read_csv_typed, write_csv
 from quarry.sources.schemas import PATIENTS_SCHEMA
 from quarry.streaming.sinks import sink_append, sink_complete
 from quarry.streaming.sources import stream_csv
@@ -121,6 +121,16 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Validation
 
 
+def read_padded_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Clinical CSV exports read together, with the spaces around column names and text removed.
+
+    The files have the same columns in the same order; how their names are padded may differ. Text with
+    nothing left is null, as is a number that can't be read.
+    """
+    rows = trim_columns(read_csv(spark, paths, multiLine="true"), " ")
+    return rows.select(*[F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in PATIENTS_SCHEMA])
+
+
 def _tidy(c: str) -> F.Column:
     if c == "sex":
         return F.upper(strip(F.col(c))).alias(c)

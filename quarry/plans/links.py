@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph
+from quarry.operators import graph, rank_store
 from quarry.operators.relational import top_k
 from quarry.session import read_table
 from quarry.sources.text import link_edges_from_lines, link_tokens, read_lines
@@ -81,7 +81,6 @@ def dead_end_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.dead_ends(_tokens(spark, data_dir))
 
 
-
 def index_link_files(spark: SparkSession, files: str | list[str], index_path: str) -> None:
     """Writes the reverse link index of page-link text files to ``index_path``: ``page, sources``."""
     edges = link_edges_from_lines(read_lines(spark, files), "value")
@@ -108,6 +107,27 @@ def refresh_link_index(spark: SparkSession, index_path: str, files: str | list[s
     )
 
 
+def store_link_ranks(spark: SparkSession, files: str | list[str], path: str, iterations: int = 10) -> None:
+    """Ranks the pages of page-link text files and keeps links and ranks at ``path``."""
+    tokens = link_tokens(read_lines(spark, files), "value")
+    edges = tokens.select("src", F.explode("targets").alias("dst")).distinct()
+    rank_store.store_ranks(_sources(tokens), edges, path, iterations)
+
+
+def refresh_link_ranks(
+    spark: SparkSession, path: str, files: str | list[str], merged_path: str, iterations: int = 10
+) -> DataFrame:
+    """Merges newly delivered link files into stored ranks: ``page, old_rank, rank``.
+
+    Only the stored table and the new files are read. The merged table goes to ``merged_path``.
+    """
+    tokens = link_tokens(read_lines(spark, files), "value")
+    edges = tokens.select("src", F.explode("targets").alias("dst")).distinct()
+    rank_store.refresh_ranks(spark, path, _sources(tokens), edges, merged_path, iterations)
+    before = rank_store.read_ranks(spark, path, iterations).withColumnRenamed("rank", "old_rank")
+    return rank_store.read_ranks(spark, merged_path, iterations).join(before, "page", "left").select("page", "old_rank", "rank")
+
+
 # Reference SQL (DuckDB) for the jobs above, over a view ``link_lines``.
 
 _LINK_TOKENS = r"""

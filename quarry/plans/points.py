@@ -54,6 +54,11 @@ def point_clusters(spark: SparkSession, data_dir: str, radius: float = 0.75) ->
     return members.join(sizes, "cluster").select("id", "cluster", "n_points")
 
 
+def nearest_points(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other points of every point: ``id, rank, neighbor, distance``."""
+    return spatial.nearest_neighbours(points_parse(spark, data_dir), k)
+
+
 # Reference SQL (DuckDB): the parse, then brute force over all pairs.
 
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -109,3 +114,11 @@ reach AS (
     SELECT r.id, n.b FROM reach r JOIN near n ON n.a = r.other
 )
 SELECT id, min(other) AS cluster, count(*) AS n_points FROM reach GROUP BY id"""
+
+NEAREST_POINTS_SQL = f"""WITH {_PARSED},
+pairs AS (
+    SELECT a.id, b.id AS neighbor, min(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) AS distance
+    FROM distinct_points a JOIN distinct_points b ON a.id <> b.id GROUP BY a.id, b.id
+)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance, neighbor) AS INTEGER) AS rank, neighbor, distance
+FROM pairs QUALIFY rank <= 5"""

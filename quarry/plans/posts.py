@@ -20,6 +20,7 @@ from quarry.session import read_table, table_location, utc_date, utc_instant
 from quarry.sources.csv import read_csv_typed
 from quarry.sources.parquet import read_partitioned, write_partitioned
 from quarry.sources.schemas import POSTS_SCHEMA
+from quarry.streaming import feed
 
 POSTS_COLUMNS = tuple(f.name for f in POSTS_SCHEMA.fields)
 CLEAN_POSTS_SCHEMA = StructType(list(POSTS_SCHEMA.fields) + [StructField("post_date", DateType())])
@@ -213,6 +214,56 @@ def late_posts(spark: SparkSession, data_dir: str, delay_hours: float = 24.0) ->
     return late_arrivals(_posts(spark, data_dir), read_table(spark, data_dir, "post_arrivals"), delay_hours)
 
 
+# The feed while it arrives, and summaries of it
+
+
+def clean_arriving_posts(posts: DataFrame, folder: str, delay: str = "24 hours") -> DataFrame:
+    """Writes each post of a stream once, below ``folder``, and returns the table once all input is read.
+
+    The checkpoint in ``folder`` lets a later call go on where this one ended.
+    """
+    spark = posts.sparkSession
+    feed.write_each_once(posts, f"{folder}/clean", f"{folder}/clean-checkpoint", delay=delay, available_now=True).awaitTermination()
+    return feed.read_written(spark, f"{folder}/clean")
+
+
+def arriving_author_sessions(posts: DataFrame, folder: str, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of continuous posting: ``author_name, started_at, ended_at, n_posts``.
+
+    The stream is cleaned of copies first; a second stream reads what the first has written.
+    """
+    spark, columns = posts.sparkSession, posts.select("post_id", "author_name", "posted_at")
+    clean_arriving_posts(columns, folder)
+    clean = spark.readStream.schema(columns.schema).parquet(f"{folder}/clean")
+    feed.keep_sessions(clean, f"{folder}/sessions", f"{folder}/sessions-checkpoint", gap, available_now=True).awaitTermination()
+    return feed.latest_sessions(spark, f"{folder}/sessions")
+
+
+def summarize_daily_authors(posts: DataFrame, path: str, precision: int = 15) -> None:
+    """Writes one mergeable sketch of the active authors for each UTC day: ``date, authors``."""
+    known = posts.select(utc_date(posts, "posted_at").alias("date"), "author_name").filter(F.col("author_name").isNotNull())
+    known.groupBy("date").agg(F.hll_sketch_agg("author_name", precision).alias("authors")).write.mode("overwrite").parquet(path)
+
+
+def authors_by_range(summaries: DataFrame) -> DataFrame:
+    """Distinct authors of every range of days, from the daily sketches: ``first_date, last_date, n_authors``.
+
+    For each first day the sketches are merged day by day, so a range costs one merge.
+    """
+    dates = summaries.agg(F.array_sort(F.collect_list("date"))).scalar()
+    begun = summaries.select(F.explode(dates).alias("first_date"), F.col("date").alias("last_date"), "authors").filter("first_date <= last_date")
+    so_far = Window.partitionBy("first_date").orderBy("last_date")
+    n_authors = F.hll_sketch_estimate(F.hll_union_agg("authors").over(so_far)).cast("double")
+    return begun.select("first_date", "last_date", n_authors.alias("n_authors"))
+
+
+def active_authors_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct authors active in every range of days, within a few percent."""
+    path = table_location(spark, "daily-authors", data_dir)
+    summarize_daily_authors(_posts(spark, data_dir), path)
+    return authors_by_range(spark.read.parquet(path))
+
+
 # Reference SQL (DuckDB).
 
 _TAGS = """tags AS (
@@ -285,3 +336,12 @@ s AS (
     FROM a JOIN p USING (post_id)
 )
 SELECT * FROM s WHERE posted_at < latest_seen - INTERVAL 24 HOURS"""
+
+AUTHOR_SESSIONS_SQL = """WITH d AS (SELECT DISTINCT post_id, author_name, posted_at FROM posts WHERE author_name IS NOT NULL),
+gaps AS (
+    SELECT *, CASE WHEN posted_at <= lag(posted_at) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+    FROM d WINDOW w AS (PARTITION BY author_name ORDER BY posted_at, post_id)
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY author_name ORDER BY posted_at, post_id) AS session FROM gaps)
+SELECT author_name, min(posted_at) AS started_at, max(posted_at) AS ended_at, count(*) AS n_posts
+FROM numbered GROUP BY author_name, session"""

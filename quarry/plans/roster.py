@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quarry.operators.lineage import saved
 from quarry.session import read_table, table_location, work_path
 from quarry.sources.parquet import read_partition, read_partitioned, write_partitioned
 
@@ -65,6 +66,26 @@ def allstar_roster(spark: SparkSession, data_dir: str, path: str | None = None)
     return write_roster(build_roster(*_inputs(spark, data_dir)), target)
 
 
+def merge_picks(picks: DataFrame, players: DataFrame, teams: DataFrame, path: str) -> DataFrame:
+    """Merges new picks into the roster at ``path``: ``team_name, n_before, n_after`` of the teams that gain rows.
+
+    Only these teams' folders are replaced; the files of all others stay as they are. Picks that are
+    stored already change nothing.
+    """
+    spark = picks.sparkSession
+    stored = read_partitioned(spark, path, ROSTER_SCHEMA)
+    gained = saved(build_roster(picks, players, teams).subtract(stored), "gained")
+    changed = gained.groupBy(F.col("team_name").alias("changed")).agg(F.count(F.lit(1)).alias("n_new"))
+    same_team = F.col("team_name").eqNullSafe(F.col("changed"))
+    teams_rows = saved(stored.join(changed, same_team, "left_semi").unionByName(gained), "changed-teams")
+    sizes = teams_rows.groupBy("team_name").agg(F.count(F.lit(1)).alias("n_after"))
+    (
+        teams_rows.hint("rebalance", "team_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("team_name").parquet(path)
+    )
+    return sizes.join(changed, same_team).select("team_name", (F.col("n_after") - F.col("n_new")).alias("n_before"), "n_after")
+
+
 def busiest_team_name(roster: DataFrame) -> str | None:
     """The team name with most roster rows, smallest name on ties (one scalar)."""
     row = (

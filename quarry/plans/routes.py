@@ -12,7 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph
+from quarry.operators import graph, paths, spatial
+from quarry.functions.numeric import is_finite
+from quarry.operators.lineage import saved
 from quarry.operators.relational import project
 from quarry.session import read_table
 from quarry.sources.csv import read_csv, read_csv_positional
@@ -140,6 +142,41 @@ def route_pagerank(
     return ranks.select(F.col("page").alias("id"), "rank")
 
 
+def flown_edges(airports: DataFrame, edges: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Edges with their ``length`` in km, for those whose ends both have a finite position.
+
+    A code lies where the country's airport of that code with the smallest id lies.
+    """
+    own = airports.filter((F.col("country") == F.lit(country)) & F.col("iata").isNotNull())
+    places = own.groupBy(F.col("iata").alias("id")).agg(F.min_by(F.struct("latitude", "longitude"), "airport_id").alias("at"))
+    places = places.filter(is_finite("at.latitude") & is_finite("at.longitude"))
+    begins, ends = (places.select(F.col("id").alias(end), F.col("at").alias(f"{end}_at")) for end in ("src", "dst"))
+    length = spatial.great_circle_km(F.col("src_at.latitude"), F.col("src_at.longitude"), F.col("dst_at.latitude"), F.col("dst_at.longitude"))
+    return edges.join(begins, "src").join(ends, "dst").select("src", "dst", length.alias("length"))
+
+
+def shortest_flown_distance(
+    spark: SparkSession, data_dir: str, landmark: str | None = None, country: str = DEFAULT_COUNTRY
+) -> DataFrame:
+    """Shortest distance flown from each airport to ``landmark``: ``id, km, path``.
+
+    Without ``landmark`` the airport with most incoming routes is used. More flights may be shorter.
+    """
+    edges = saved(flown_edges(read_table(spark, data_dir, "airports"), _edges(spark, data_dir, country), country), "flown")
+    found = paths.lightest_paths(edges, F.lit(landmark) if landmark is not None else graph.busiest_vertex(edges))
+    return found.select("id", F.col("length").alias("km"), "path")
+
+
+def transfer_airports(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Airports by the fewest-flight connections between others that change planes there: ``id, trips``."""
+    return paths.transfer_shares(_edges(spark, data_dir, country))
+
+
+def route_core_numbers(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """How firmly each airport is tied into the domestic network: ``id, n_neighbors, core``."""
+    return paths.core_numbers(_edges(spark, data_dir, country))
+
+
 # Exports
 
 

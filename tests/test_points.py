@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from quarry.operators import spatial
 from quarry.operators.spatial import cell_counts, close_pairs, half_neighbourhood
 from quarry.sources.points import parse_points
 
@@ -96,3 +97,26 @@ def test_pairs_next_to_cell_edges_are_found(spark):
         got = {(r.id_a, r.id_b) for r in close_pairs(spark.createDataFrame(rows, "id long, x double, y double"), radius, cell).collect()}
         want = {(i, j) for i, x, _ in rows for j, y, _ in rows if i < j and abs(x - y) <= radius}
         assert got == want, (radius, cell)
+
+
+def nearest_by_hand(points, k):
+    apart = {}
+    for a, ax, ay in points:
+        for b, bx, by in points:
+            if a != b:
+                apart.setdefault(a, {})[b] = min(apart.get(a, {}).get(b, math.inf), math.sqrt((ax - bx) ** 2 + (ay - by) ** 2))
+    return {(a, i + 1, b, d) for a, near in apart.items() for i, (d, b) in enumerate(sorted((d, b) for b, d in near.items())[:k])}
+
+
+@pytest.mark.parametrize("points", [
+    [],
+    [("a", 1.0, 1.0)],
+    [("a", 0.0, 0.0), ("b", 1e6, -1e6), ("c", 3.0, 4.0)],  # fewer than k others
+    [(f"p{i}", float(i % 5), float(i // 5)) for i in range(40)],  # ties everywhere
+    [(f"p{i}", 2.0, 2.0) for i in range(30)] + [("far", 900.0, 2.0), ("p3", 5.0, 5.0)],  # one crowded place
+    [(f"p{i}", i * 1e-7, 0.0) for i in range(50)] + [(f"q{i}", 100.0 * i, 50.0) for i in range(9)] + [("q1", 0.0, 0.0)],
+])
+def test_nearest_neighbours_equal_comparing_all(spark, points):
+    rows = spark.createDataFrame(points, "id string, x double, y double")
+    got = spatial.nearest_neighbours(rows.unionByName(rows), 4).collect()
+    assert len(got) == len(set(got)) and {tuple(r) for r in got} == nearest_by_hand(points, 4)
