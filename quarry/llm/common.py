@@ -26,14 +26,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Writes ``df`` to the shared work folder and reads it back.
 
     Cuts lineage so that a lost executor costs no recomputation, gives every later
     reader the same rows, and lets the planner see the table's real size.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -58,8 +58,11 @@ def id_remainder(id_col: str, divisor: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % divisor
 
 
-def summed(rows: DataFrame, read: Callable[[pa.RecordBatch], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum of ``read(batch)`` over all rows: each task adds up its own, Spark the tasks' sums."""
+def summed(rows: DataFrame, read: Callable[[pa.RecordBatch], np.ndarray], kind: str = "double", size: int = 0) -> np.ndarray:
+    """The sum of ``read(batch)`` over all rows: each task adds up its own, Spark the tasks' sums.
+
+    Without rows it is ``size`` zeros.
+    """
     schema = pa.list_(pa.float64() if kind == "double" else pa.int64())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,4 +70,13 @@ def summed(rows: DataFrame, read: Callable[[pa.RecordBatch], np.ndarray], kind:
         yield pa.record_batch([pa.array([f.tolist() for f in found if np.size(f) > 1], schema)], ["part"])
 
     parts = rows.mapInArrow(run, f"part array<{kind}>").select(F.posexplode("part").alias("place", "value"))
-    return np.array([total for _, total in sorted(parts.groupBy("place").agg(F.sum("value")).collect())])
+    totals = sorted(parts.groupBy("place").agg(F.sum("value")).collect())
+    return np.array([total for _, total in totals]) if totals else np.zeros(size)
+
+
+def row_parts(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` whose rows have ``sizes`` of about ``most`` together; a larger row goes alone."""
+    bounds = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quarry.llm.common import saved
-from quarry.llm.token_store import BYTE_CHARS, PieceEncoder, slices
+from quarry.llm.common import row_parts, saved
+from quarry.llm.token_store import BYTE_CHARS, PieceEncoder
 from quarry.session import read_table
 
+# Bytes of text that a task aligns at once, and links that it counts at once.
+TEXT_BYTES, LINKS = 1 << 20, 1 << 20
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -165,7 +167,8 @@ def aligned_texts(texts: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(spec, model)
-        for part in (part for batch in batches for part in slices(batch) if part.num_rows):
+        sized = ((batch, pc.binary_length(batch.column("text")).to_numpy()) for batch in batches)
+        for part in (part for batch, sizes in sized for part in row_parts(batch, sizes, TEXT_BYTES)):
             found = aligner.align(part.column("text"))
             yield pa.record_batch([part.column("text_key"), part.column("n"), *found.flatten()], ["text_key", "n", *found.type.names])
 
@@ -186,11 +189,16 @@ class PairCounts:
     best: np.ndarray
 
 
+def linked_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from row_parts(batch, batch.column("links").value_lengths().to_numpy(), LINKS)
+
+
 def count_pairs(aligned: DataFrame, n_b_tokens: int) -> PairCounts:
     """Counts links over all texts, copies included; tasks add up their own first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in linked_parts(batches):
             links = batch.column("links")
             times = np.repeat(batch.column("n").to_numpy(), links.value_lengths().to_numpy())
             pairs, place = np.unique(links.flatten().to_numpy(), return_inverse=True)
@@ -211,7 +219,7 @@ def link_measures(aligned: DataFrame, known: PairCounts) -> DataFrame:
     kept = ["text_key", "n_a", "n_b", "n_groups", "groups_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in linked_parts(batches):
             links = batch.column("links")
             place = np.searchsorted(known.pairs, links.flatten().to_numpy())
             ends = np.append(0, np.cumsum(links.value_lengths().to_numpy()))
@@ -229,7 +237,7 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, id_col: str = "d
     Null and empty texts have no tokens: all measures are zero and the digest is empty. Repeated
     rows and ids each get their own row.
     """
-    aligned = saved(aligned_texts(distinct_texts(docs, text_col), a_file, b_file), "aligned-texts")
+    aligned = saved(aligned_texts(distinct_texts(docs, text_col), a_file, b_file), "aligned-texts", "zstd")
     n_b_tokens = SentencePieceProcessor(model_file=b_file).get_piece_size()
     measures = link_measures(aligned, count_pairs(aligned, n_b_tokens))
     rows = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key"))
