@@ -336,12 +336,3 @@ s AS (
     FROM a JOIN p USING (post_id)
 )
 SELECT * FROM s WHERE posted_at < latest_seen - INTERVAL 24 HOURS"""
-
-AUTHOR_SESSIONS_SQL = """WITH d AS (SELECT DISTINCT post_id, author_name, posted_at FROM posts WHERE author_name IS NOT NULL),
-gaps AS (
-    SELECT *, CASE WHEN posted_at <= lag(posted_at) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
-    FROM d WINDOW w AS (PARTITION BY author_name ORDER BY posted_at, post_id)
-),
-numbered AS (SELECT *, sum(begins) OVER (PARTITION BY author_name ORDER BY posted_at, post_id) AS session FROM gaps)
-SELECT author_name, min(posted_at) AS started_at, max(posted_at) AS ended_at, count(*) AS n_posts
-FROM numbered GROUP BY author_name, session"""

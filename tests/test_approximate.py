@@ -6,6 +6,9 @@ import pandas as pd
 
 from quarry.plans import clinical, posts
 from tests.oracle import data_dir
+from pyspark.sql import functions as F
+from quarry.plans.posts import authors_by_range, summarize_daily_authors
+from quarry.session import scratch_path
 
 
 def _exact_quantile(values, q):
@@ -33,3 +36,19 @@ def test_daily_authors_within_five_percent(spark):
     assert set(got) == set(exact.index)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_authors_of_any_range_of_days(spark):
+    """Made-up posts: on day d, authors d * 400 to d * 400 + 999 are active."""
+    days = spark.range(6).withColumnRenamed("id", "day")
+    rows = days.select("day", F.explode(F.sequence(F.col("day") * 400, F.col("day") * 400 + 999)).alias("author"))
+    posts = rows.select(
+        F.timestamp_seconds(F.lit(1_780_000_000) + F.col("day") * 86400).alias("posted_at"), F.col("author").cast("string").alias("author_name")
+    )
+    path = scratch_path(spark, "daily-authors")
+    summarize_daily_authors(posts.unionByName(posts), path)
+    found = authors_by_range(spark.read.parquet(path)).collect()
+    assert len(found) == 21
+    for r in found:
+        exact = 1000 + 400 * (r["last_date"] - r["first_date"]).days
+        assert abs(r["n_authors"] / exact - 1) < 0.05
