@@ -1,9 +1,11 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a layout. Their element trees are aligned by simple tree matching
-into one tree per host, which records how many pages have each node and whether its text ever
-changes. From it follow the region that holds the article and the nodes that repeat word
-for word on most pages; a page's text is what its region holds besides those.
+Pages of one host share a layout. An element is known by its tag and by those of its class and
+id names that most pages of the host have, so names made for one page don't matter. The element
+trees are aligned by simple tree matching into one tree per host, which records how many pages
+have each node and whether its text ever changes. From it follow the region that holds the
+article and the nodes that repeat word for word on most pages; a page's text is what its region
+holds besides those.
 """
 
 from __future__ import annotations
@@ -36,28 +38,40 @@ INLINE |= SILENT_INLINE
 HEAD_TAGS = set("base basefont bgsound link meta noframes noscript script style template title".split())
 FURNITURE_TAGS = {"nav", "aside", "footer", "menu"}
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog alert form".split())
-# Words in class or id that mark menus, notices, adverts, sidebars and comments.
+# Names in class or id made of these words mark menus, notices, adverts, sidebars and comments.
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup "
     "promo promoted related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside them in such a name; any other word, as in "share-prices", gives it another meaning.
+LAYOUT_WORDS = set(
+    "area article articles bar block bottom box column container content entry form global group header inner item items left "
+    "link links list main outer page post posts primary right secondary section site top wrap wrapper".split()
+)
 ARTICLE_TAGS = {"article", "main"}
 # Elements of running text; the article's region never shrinks to one of these.
 TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre table tbody thead tr td th figure figcaption address".split())
 CLOSES_P = TEXT_TAGS - {"li", "dt", "dd", "tbody", "thead", "tr", "td", "th"} | {"div", "section", "hr", "header"} | ARTICLE_TAGS | FURNITURE_TAGS | {"form"}
 # An open element of the key's kind ends where one of the set begins.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+# An id on one of these is a place to link to and says nothing of its role.
+ANCHORS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 DOMINANT = 0.9
 CHANGES = -1
 
 
+def _marks_furniture(name: str) -> bool:
+    words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+    return not FURNITURE_WORDS.isdisjoint(words) and words <= FURNITURE_WORDS | LAYOUT_WORDS
+
+
 class _Blocks(HTMLParser):
     """Collects text blocks as ``(path, furniture, text)``; a block ends where a block element begins or ends."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, key, furniture, silent
+        self.open: list[tuple[str, str, bool, bool, int]] = []  # tag, key, furniture, silent, blocks before it
         self.blocks: list[tuple[str, bool, str]] = []
         self.text: list[str] = []
 
@@ -96,18 +110,21 @@ class _Blocks(HTMLParser):
                 if self.open[i][0] not in INLINE:
                     break
         marks = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        names = re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{marks.get('class', '')} {marks.get('id', '')}")
-        words = re.findall(r"[a-z]+", names.lower())
-        marked = not FURNITURE_WORDS.isdisjoint(words) or marks.get("role") in FURNITURE_ROLES or "hidden" in marks
+        classes, ids = marks.get("class", "").split(), [] if tag in ANCHORS else marks.get("id", "").split()
+        named = any(map(_marks_furniture, classes + ids))
+        marked = named or marks.get("role") in FURNITURE_ROLES or "hidden" in marks
         if tag in ("html", "body"):
             furniture = False
         elif tag in ARTICLE_TAGS:
-            furniture = not {"comment", "comments"}.isdisjoint(words)
+            # An article within the text of another is a reader's comment or a teaser.
+            inner = tag == "article" and any(o[0] == tag and o[4] < len(self.blocks) for o in self.open)
+            furniture = inner or not {"comment", "comments"}.isdisjoint(re.findall("[a-z]+", " ".join(classes + ids).lower()))
         elif tag == "header":
             furniture = marked or not any(o[0] in ARTICLE_TAGS for o in self.open)
         else:
             furniture = marked or tag in FURNITURE_TAGS
-        self.open.append((tag, ".".join([tag, *words[:3]]), furniture, tag in SILENT))
+        names = sorted({re.sub("[./]", "_", n) for n in [*classes, *("#" + i for i in ids)]})
+        self.open.append((tag, ".".join([tag, *names]), furniture, tag in SILENT, len(self.blocks)))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -138,6 +155,17 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     return parser.blocks
 
 
+def path_names(paths: list[str]) -> list[str]:
+    """The class and id names in ``paths``, each once."""
+    return sorted({name for path in set(paths) for key in path.split("/") for name in key.split(".")[1:]})
+
+
+def shared_path(path: str, common: set[str]) -> str:
+    """``path`` with only the ``common`` names."""
+    keys = (key.split(".") for key in path.split("/"))
+    return "/".join(".".join([tag, *(n for n in names if n in common)]) for tag, *names in keys)
+
+
 # A template node is a list: key, share of its pages' text summed over them, pages that hold it, digest of all text in it
 # or CHANGES, children, digest of the text outside its children or CHANGES.
 WHOLE = 1_000_000_000  # the share of a page's root
@@ -264,9 +292,12 @@ def _host_trees(blocks: DataFrame) -> DataFrame:
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pages = [[(b["path"], b["text"]) for b in found.as_py() if not b["furniture"]] for found in batch.column("blocks")]
-            trees = pa.array([json.dumps(page_tree(page)) if page else None for page in pages], pa.string())
-            yield pa.record_batch([batch.column("host"), trees], ["host", "tree"])
+            trees = []
+            for found, names in zip(batch.column("blocks"), batch.column("common")):
+                common = set(names.as_py() or ())
+                page = [(shared_path(b["path"], common), b["text"]) for b in found.as_py() if not b["furniture"]]
+                trees.append(json.dumps(page_tree(page)) if page else None)
+            yield pa.record_batch([batch.column("host"), pa.array(trees, pa.string())], ["host", "tree"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees: dict[str, list] = {}
@@ -283,7 +314,7 @@ def _host_trees(blocks: DataFrame) -> DataFrame:
             merged = tree if merged is None else merge_trees(merged, tree)
         return pa.table({"host": table.column("host")[:1], "tree": [json.dumps(merged)]})
 
-    single = blocks.select("host", "blocks").mapInArrow(grow, "host string, tree string").dropna(subset=["tree"]).distinct()
+    single = blocks.select("host", "blocks", "common").mapInArrow(grow, "host string, tree string").dropna(subset=["tree"]).distinct()
     part = single.mapInArrow(gather, "host string, tree string")
     salted = part.withColumn("salt", F.spark_partition_id() % 64)
     return salted.groupBy("host", "salt").applyInArrow(combine, "host string, tree string").groupBy("host").applyInArrow(
@@ -291,11 +322,22 @@ def _host_trees(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _common_names(parsed: DataFrame) -> DataFrame:
+    """``host, common``: the class and id names on more than half of a host's pages that have text.
+
+    There are at most twice as many as on an average page, however many pages the host has.
+    """
+    uses = parsed.filter(F.size("blocks") > 0).select("host", F.explode(F.concat(F.array(F.lit("")), "names")).alias("name"))
+    counts = uses.groupBy("host", "name").agg(F.count(F.lit(1)).alias("n"))
+    pages = counts.filter("name = ''").select("host", F.col("n").alias("pages"))
+    return counts.join(pages, "host").filter("2 * n > pages").groupBy("host").agg(F.collect_list("name").alias("common"))
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id, url, text`` for every row: the article's blocks in page order, one per line.
 
     Null, empty and unreadable pages have an empty text. Pages without a host form a group of
-    their own, and a host with a single page is its own pattern.
+    their own, and a host with a single page is its own pattern. Repeated rows each give their text.
     """
     rows = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), url_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")
@@ -306,17 +348,16 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [[dict(zip(("path", "furniture", "text"), b)) for b in page_blocks(h.as_py())] for h in part.column("html")]
+                found = [page_blocks(h.as_py()) for h in part.column("html")]
+                names = pa.array([path_names([b[0] for b in blocks if not b[1]]) for blocks in found], pa.list_(pa.string()))
+                blocks = pa.array([[dict(zip(("path", "furniture", "text"), b)) for b in blocks] for blocks in found], pa.list_(block))
                 columns = [part.column(c) for c in ("page_id", "url", "host")]
-                yield pa.record_batch([*columns, pa.array(found, pa.list_(block))], ["page_id", "url", "host", "blocks"])
+                yield pa.record_batch([*columns, names, blocks], ["page_id", "url", "host", "names", "blocks"])
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    parsed = saved(
-        rows.mapInArrow(
-            parse, f"page_id {kind}, url string, host string, blocks array<struct<path: string, furniture: boolean, text: string>>"
-        ),
-        "page-blocks",
-    )
+    fields = "names array<string>, blocks array<struct<path: string, furniture: boolean, text: string>>"
+    parsed = saved(rows.mapInArrow(parse, f"page_id {kind}, url string, host string, {fields}"), "page-blocks")
+    common = saved(_common_names(parsed), "page-names")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -324,22 +365,32 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             region, fixed = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.list_(pa.string()))
             yield pa.record_batch([batch.column("host"), region, fixed], ["host", "region", "fixed"])
 
-    wrappers = saved(_host_trees(parsed).mapInArrow(learn, "host string, region string, fixed array<string>"), "wrappers")
+    trees = _host_trees(parsed.join(common, "host", "left"))
+    learned = trees.mapInArrow(learn, "host string, region string, fixed array<string>")
+    wrappers = saved(learned.join(common, "host", "left"), "wrappers")
 
-    def under(path: F.Column, top: F.Column) -> F.Column:
-        return (top == "") | F.startswith(F.concat(path, F.lit("/")), F.concat(top, F.lit("/")))
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c) for c in ("blocks", "common", "region", "fixed")]
+            texts = [article_text(*(value.as_py() for value in row)) for row in zip(*columns)]
+            yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    content = F.filter("blocks", lambda b: ~b["furniture"] & ~F.exists("fixed", lambda f: under(b["path"], f)))
-    within = F.filter("content", lambda b: under(b["path"], F.col("region")))
-    found = (
-        parsed.join(wrappers, "host", "left")
-        .select("page_id", "url", "region", content.alias("content"))
-        .select("page_id", "url", "content", within.alias("within"))
-    )
-    # A page without its host's region keeps all that is not furniture or template.
-    blocks = F.when(F.size("within") > 0, F.col("within")).otherwise(F.col("content"))
-    text = F.array_join(F.transform(blocks, lambda b: b["text"]), "\n")
-    return found.select("page_id", "url", F.coalesce(text, F.lit("")).alias("text"))
+    return parsed.drop("names").join(wrappers, "host", "left").mapInArrow(extract, f"page_id {kind}, url string, text string")
+
+
+def article_text(blocks: list[dict], common: list[str] | None, region: str | None, fixed: list[str] | None) -> str:
+    """The text of a page's ``blocks`` in the host's ``region``, without furniture and ``fixed`` parts.
+
+    A page without its host's region keeps all that is not furniture or template.
+    """
+    names = set(common or ())
+
+    def under(path: str, top: str) -> bool:
+        return not top or f"{path}/".startswith(f"{top}/")
+
+    content = [(shared_path(b["path"], names), b["text"]) for b in blocks if not b["furniture"]]
+    content = [(path, text) for path, text in content if not any(under(path, f) for f in fixed or ())]
+    return "\n".join(text for _, text in [c for c in content if under(c[0], region or "")] or content)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from quarry.llm.html_text import main_text, page_blocks
+from quarry.llm.html_text import main_text, merge_trees, page_blocks, page_tree, shared_path
 from quarry.llm.url_rules import judge_urls
 from quarry.llm.warc import read_archives, record_summary, write_archives
 
@@ -65,6 +65,54 @@ def test_main_text_keeps_all_that_varies_without_an_article_element(spark):
     assert got == want | {3: f"My site\n{want[3]}\nWrite to us", 4: "Loose\n4", 5: "Loose\n5"}
 
 
+def page_texts(spark, rows):
+    return {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_main_text_finds_the_article_under_names_made_for_one_page(spark):
+    topics = ["how-to-cook", "old-maps", "share-prices", "night-trains"]
+    rows = [
+        (n, f"http://a.x/{n}", f"<body class='page-{n}'><div class='top'>My site</div><article id='{topic}' class='post-{n} post'>"
+         f"<h1>{topic}</h1><p>Text {n}</p></article><div class='bottom'>Write to us</div>")
+        for n, topic in enumerate(topics)
+    ]
+    assert page_texts(spark, rows) == {n: f"{topic}\nText {n}" for n, topic in enumerate(topics)}
+
+
+def test_main_text_judges_names_as_a_whole(spark):
+    body = (
+        "<h2 id='related-work'>Work</h2><div class='share-prices'>Up</div><p id='social-history'>Then</p><h2 id='comments'>On comments</h2>"
+        "<div class='shareBox'>Tell others</div><ul class='related-posts'><li>More</ul><div class='cookie-notice'>Cookies</div>"
+        "<article><p>First!</p></article>"
+    )
+    rows = [(n, f"http://a.x/{n}", f"<main><article><h1>{n}</h1>{body}</article></main>") for n in range(3)]
+    # Parts that read the same on all pages are template, unless they are headings and paragraphs.
+    same = {n: f"{n}\nWork\nThen\nOn comments" for n in range(3)}
+    assert page_texts(spark, rows) == same
+    assert page_texts(spark, rows[:1]) == {0: "0\nWork\nUp\nThen\nOn comments"}
+
+
+def test_main_text_of_no_pages_and_of_clashing_columns(spark):
+    schema = "page_id long, url string, html string, host string, text string, names string, blocks string, common string"
+    frame = spark.createDataFrame([(1, "http://a.x/", "<p>Read", *"htnbc")], schema)
+    assert [tuple(r) for r in main_text(frame).collect()] == [(1, "http://a.x/", "Read")]
+    assert main_text(frame.limit(0)).collect() == []
+
+
+def test_host_tree_does_not_grow_with_its_pages():
+    def tree(n):
+        blocks = page_blocks(f"<div class='top'>Site</div><div id='post-{n}' class='post t{n}'><h1>{n}</h1><div class='x{n}'>a{n}</div></div>")
+        return page_tree([(shared_path(path, {"top", "post"}), text) for path, _, text in blocks])
+
+    def nodes(node):
+        return 1 + sum(map(nodes, node[4]))
+
+    merged = tree(0)
+    for n in range(1, 2000):
+        merged = merge_trees(merged, tree(n))
+    assert (merged[2], nodes(merged)) == (2000, nodes(tree(0)))
+
+
 def test_blocks_of_broken_markup():
     assert [b[2] for b in page_blocks("<p>a<p>b</b></div><li>c<li>d <!-- x --> e<table><tr><td>f<td>g")] == list("abc") + ["d e", "f", "g"]
 
