@@ -115,6 +115,69 @@ def close_pairs(
     return within.groupBy("id_a", "id_b").agg(F.min("distance").alias("distance"))
 
 
+def chain_links(points: DataFrame, radius: float, compare: int = 4096) -> DataFrame:
+    """Links ``a, b`` between ids that join the same ids into chains as all pairs within ``radius`` would.
+
+    All points of a square with a diagonal below the radius are linked to its smallest id, and two
+    such squares need a single link. Squares with few points are compared point by point. For full
+    ones, the first points of both are tried; then the squares are quartered, quarters too far apart
+    are left out, and so on until a link is found or ruled out. So the work is linear in the points
+    however dense they lie. Coordinates should stay below a billion radii.
+    """
+    if radius < 0:
+        raise ValueError("radius must be non-negative")
+    points = saved(points.select("id", "x", "y").distinct(), "points")
+    if radius == 0:
+        return points.join(points.groupBy("x", "y").agg(F.min("id").alias("b")), ["x", "y"]).select(F.col("id").alias("a"), "b")
+    side = radius / math.sqrt(2) * (1 - 1e-6)
+
+    def squares(level: int) -> DataFrame:
+        placed = grid_cells(points, side / 2**level).groupBy("cell_x", "cell_y")
+        return placed.agg(F.min(F.struct("id", "x", "y")).alias("first"), F.count(F.lit(1)).alias("n"))
+
+    def within(p: str, q: str) -> Column:
+        dx, dy = F.col(f"{p}.x") - F.col(f"{q}.x"), F.col(f"{p}.y") - F.col(f"{q}.y")
+        return F.sqrt(dx * dx + dy * dy) <= F.lit(float(radius))
+
+    def square(name: str, cell_x: str = "cell_x", cell_y: str = "cell_y") -> Column:
+        return F.struct(F.col(cell_x).alias("x"), F.col(cell_y).alias("y")).alias(name)
+
+    full = saved(squares(0), "squares")
+    links = grid_cells(points, side).join(full, ["cell_x", "cell_y"]).select(F.col("id").alias("a"), F.col("first.id").alias("b"))
+    around = F.inline(F.array(*[
+        F.struct((F.col("cell_x") + i).alias("to_x"), (F.col("cell_y") + j).alias("to_y")) for i, j in half_neighbourhood(2)[1:]
+    ]))
+    here = full.select(square("p"), F.col("first").alias("p_first"), F.col("n").alias("p_n"), around)
+    there = full.select(square("q"), F.col("first").alias("q_first"), F.col("n").alias("q_n"), F.col("cell_x").alias("to_x"), F.col("cell_y").alias("to_y"))
+    pairs = here.join(there, ["to_x", "to_y"]).drop("to_x", "to_y").withColumn("of", F.struct("p", "q"))
+    level = 0
+    while True:
+        size = side / 2**level
+        gap_x, gap_y = [F.greatest(F.abs(F.col(f"p.{c}") - F.col(f"q.{c}")) - 1, F.lit(0)) * size for c in "xy"]
+        near = pairs.filter(gap_x * gap_x + gap_y * gap_y <= radius * radius * (1 + 1e-6))
+        tried = saved(near.withColumn("close", within("p_first", "q_first")), "square-pairs")
+        hits = tried.filter("close").groupBy("of").agg(F.min(F.struct("p_first.id", "q_first.id")).alias("link"))
+        undecided = tried.filter("NOT close AND p_n * q_n > 1").join(hits.select("of"), "of", "left_anti")
+        placed = grid_cells(points, size).select(square("at"), F.struct("id", "x", "y").alias("point"))
+        few = undecided.filter(F.col("p_n") * F.col("q_n") <= compare).select("of", "p", "q")
+        compared = few.join(placed.select(F.col("at").alias("p"), F.col("point").alias("a")), "p").join(
+            placed.select(F.col("at").alias("q"), F.col("point").alias("b")), "q"
+        )
+        found = compared.filter(within("a", "b")).groupBy("of").agg(F.min(F.struct("a.id", "b.id")).alias("link"))
+        found = saved(hits.select("link.*").toDF("a", "b").unionByName(found.select("link.*").toDF("a", "b")), "links")
+        links = links.unionByName(found)
+        undecided = undecided.filter(F.col("p_n") * F.col("q_n") > compare).select("of", "p", "q")
+        if undecided.isEmpty():
+            return links
+        level += 1
+        quarters = squares(level).withColumn("in", F.struct(F.floor(F.col("cell_x") / 2).alias("x"), F.floor(F.col("cell_y") / 2).alias("y")))
+        quarters = saved(quarters, "quarters")
+        for end in "pq":
+            parts = quarters.select(F.col("in").alias(end), square("part"), F.col("first").alias(f"{end}_first"), F.col("n").alias(f"{end}_n"))
+            undecided = undecided.join(parts, end).drop(end).withColumnRenamed("part", end)
+        pairs = undecided
+
+
 def nearest_neighbours(points: DataFrame, k: int = 5, levels: int = 24) -> DataFrame:
     """The ``k`` nearest other ids of every id, ties by id: ``id, rank, neighbor, distance``.
 

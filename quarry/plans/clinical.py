@@ -21,6 +21,7 @@ from quarry.operators.relational import describe_numeric, group_rate, trim_colum
 from quarry.session import read_table, work_path
 from quarry.sources.csv import read_csv, read_csv_inferred, read_csv_typed, write_csv
 from quarry.sources.schemas import PATIENTS_SCHEMA
+from quarry.streaming.moments import keep_moments, latest_moments, ridge_from_moments
 from quarry.streaming.sinks import sink_append, sink_complete
 from quarry.streaming.sources import stream_csv
 
@@ -375,6 +376,22 @@ def ingest_patients(spark: SparkSession, train_path: str, source_path: str) -> D
     return spark.read.parquet(f"{out}/table").select(*[F.col(f.name).cast(f.dataType) for f in PATIENTS_SCHEMA])
 
 
+def fit_arriving_records(records: DataFrame, folder: str, penalty: float = 1.0) -> DataFrame:
+    """``feature, coefficient`` of a linear heart-disease model over a stream of records, once all have arrived.
+
+    Each batch is added to stored sums, so no record is read twice, and the model can be had after any
+    batch. The sums and the checkpoint lie in ``folder``; a later run with it goes on where this one ends.
+    """
+    spark, categories = records.sparkSession, [f"{c}_clean" for c in CATEGORICAL]
+    features = [f"{f}_clean" if f in CATEGORICAL else f for f in HEART_FEATURES]
+    numbers = [f for f in features if f not in categories]
+    path = f"{folder}/moments"
+    query = keep_moments(prepare_heart(records), path, f"{folder}/checkpoint", categories, [*numbers, "label"], available_now=True)
+    query.awaitTermination()
+    fitted = ridge_from_moments(latest_moments(spark, path), categories, features, "label", penalty)
+    return spark.createDataFrame([(name.removesuffix("_clean"), value) for name, value in fitted], "feature string, coefficient double")
+
+
 HEART_STREAM_COLUMNS = ("patient_id", "age", "sex", "heart_disease")
 
 

@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import read_table
 
+# The code below travels to Spark's workers with the job, so they need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Segments that a row is cut into at once.
 BLOCK = 4096
+# Primes above this aren't used for sieving; what they would strike out is tested number by number.
+LARGEST_SIEVED = 1 << 22
+# Miller-Rabin with the first twelve primes as bases is exact for all 64-bit numbers (Sorenson and Webster 2015).
+WITNESSES = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37)
+
+
+def passes_miller_rabin(n: int) -> bool:
+    """Whether an odd ``37 < n < 2**64`` is prime."""
+    twos = ((n - 1) & (1 - n)).bit_length() - 1
+    for base in WITNESSES:
+        power = pow(base, (n - 1) >> twos, n)
+        if power in (1, n - 1):
+            continue
+        for _ in range(twos - 1):
+            power = power * power % n
+            if power == n - 1:
+                break
+        else:
+            return False
+    return True
 
 
 def _segments(ranges: DataFrame, length: int) -> DataFrame:
@@ -32,8 +57,9 @@ def count_primes(ranges: DataFrame, segment: int = 1 << 20) -> DataFrame:
     """``range_id, lo, hi, n_primes`` for ranges that include both ends.
 
     Ranges are cut into segments of bounded length, which are dealt evenly to all tasks and
-    sieved by the primes up to the root of their end, so neither memory nor the longest task
-    follows the widest range. Empty ranges, and those with a null end, count no prime.
+    sieved by the primes up to the root of their end or ``LARGEST_SIEVED``. Numbers left above its
+    square are tested one by one. So neither memory nor the longest task follows the widest
+    range or the largest number. Empty ranges, and those with a null end, count no prime.
     Overlapping and repeated ranges are each counted.
     """
 
@@ -56,10 +82,12 @@ def count_primes(ranges: DataFrame, segment: int = 1 << 20) -> DataFrame:
             if start is None or end is None:
                 return 0
             prime = np.ones(end - start + 1, dtype=bool)
-            root = int(end**0.5) + 1
-            for p in primes_to(root).tolist():
+            root = math.isqrt(end)
+            for p in primes_to(min(root, LARGEST_SIEVED)).tolist():
                 prime[max(p * p, -(-start // p) * p) - start :: p] = False
-            return int(prime.sum())
+            if root <= LARGEST_SIEVED:
+                return int(prime.sum())
+            return sum(start + i <= LARGEST_SIEVED**2 or passes_miller_rabin(start + i) for i in np.flatnonzero(prime).tolist())
 
         for batch in batches:
             found = [count(a, b) for a, b in zip(batch.column("start").to_pylist(), batch.column("end").to_pylist())]

@@ -45,8 +45,7 @@ def point_clusters(spark: SparkSession, data_dir: str, radius: float = 0.75) ->
     A cluster is named by its smallest id; a point without close neighbours is one of its own.
     """
     points = points_parse(spark, data_dir)
-    pairs = spatial.close_pairs(points, radius=radius)
-    roots = graph.smallest_linked(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    roots = graph.smallest_linked(spatial.chain_links(points, radius))
     members = points.select("id").distinct().join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         "id", F.coalesce("root", "id").alias("cluster")
     )

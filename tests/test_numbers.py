@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from quarry.plans.numbers import _segments, count_primes
+from quarry.plans.numbers import _segments, count_primes, passes_miller_rabin
 
 
 def _is_prime(n):
@@ -26,3 +26,12 @@ def test_wide_ranges_are_cut_and_repeated_ones_kept(spark):
     assert _segments(rows, 100).filter("range_id = 2").agg(F.sum(F.col("end") - F.col("start"))).first()[0] == 8
     got = Counter(tuple(r) for r in count_primes(rows.filter("hi < 5000"), segment=100).collect())
     assert got == Counter({(1, 0, 1000, 168): 2, (None, 5, 7, 2): 1})
+
+
+def test_numbers_beyond_the_sieve_are_tested_exactly(spark):
+    assert [n for n in range(39, 20000, 2) if passes_miller_rabin(n)] == [n for n in range(39, 20000, 2) if _is_prime(n)]
+    # 2**61 - 1 is prime, the next is a strong pseudoprime to the first nine primes, and then comes the square of a prime.
+    assert [passes_miller_rabin(n) for n in (2**61 - 1, 3825123056546413051, 2147483647**2)] == [True, False, False]
+    rows = spark.createDataFrame([(1, 2**61 - 1, 2**61 - 1), (2, 2**62 - 60, 2**62), (3, 2**63 - 26, 2**63 - 1)], "range_id long, lo long, hi long")
+    # The largest primes below 2**62 are 2**62 - 57 and - 87; below 2**63 they are 2**63 - 25 and - 165.
+    assert sorted(tuple(r)[::3] for r in count_primes(rows).collect()) == [(1, 1), (2, 1), (3, 1)]

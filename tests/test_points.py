@@ -6,6 +6,7 @@ import random
 import pytest
 
 from quarry.operators import spatial
+from quarry.operators.graph import smallest_linked
 from quarry.operators.spatial import cell_counts, close_pairs, half_neighbourhood
 from quarry.sources.points import parse_points
 
@@ -120,3 +121,27 @@ def test_nearest_neighbours_equal_comparing_all(spark, points):
     rows = spark.createDataFrame(points, "id string, x double, y double")
     got = spatial.nearest_neighbours(rows.unionByName(rows), 4).collect()
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == nearest_by_hand(points, 4)
+
+
+@pytest.mark.parametrize(("radius", "compare"), [(0.75, 4096), (0.75, 2), (0.1, 3), (0.0, 9)])
+def test_chain_links_join_what_close_pairs_join(spark, radius, compare):
+    rng = random.Random(7)
+    spots = [(rng.gauss(0, 4), rng.gauss(0, 4)) for _ in range(250)] + [(rng.gauss(9, 0.2), rng.gauss(-9, 0.2)) for _ in range(150)]
+    # Two dense groups a little more than the radius apart, repeated places, and an id at two places.
+    spots += [(20 + rng.random() / 50, rng.random()) for _ in range(60)] + [(20.7701 + rng.random() / 50, rng.random()) for _ in range(60)]
+    rows = [(f"p{i}", *spot) for i, spot in enumerate(spots)] + [("q1", *spots[0]), ("q2", *spots[0]), ("q2", 50.0, 50.0), ("q3", 50.0, 50.0)]
+    points = spark.createDataFrame(rows, "id string, x double, y double")
+    root = {row[0]: row[0] for row in rows}
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, x, y in rows:
+        for j, u, v in rows:
+            if i < j and math.sqrt((x - u) ** 2 + (y - v) ** 2) <= radius:
+                low, high = sorted((top(i), top(j)))
+                root[high] = low
+    got = {r.node: r.root for r in smallest_linked(spatial.chain_links(points, radius, compare)).collect()}
+    assert {i: got.get(i, i) for i in root} == {i: top(i) for i in root}
