@@ -2,8 +2,8 @@
 
 Every document has a fixed place between 0 and 1 given by a hash. A source's budget is met
 by the documents below a threshold. Thresholds come from histograms of words by source and
-hash bucket: the bucket in which the budget runs out is split again, so nothing is sorted
-and a larger budget only adds documents.
+hash bucket: the bucket in which the budget runs out is split again, so nothing is sorted.
+What is then left of the budget goes the same way to documents that are small enough for it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from quarry.session import read_table
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 # A 60-bit hash is read in digits of this many bits, one histogram for each digit.
-DIGIT_BITS = 15
+DIGIT_BITS = 10
 HASH_BITS = 60
 
 
@@ -59,12 +59,12 @@ def _digit(level: int) -> Column:
 
 
 def hash_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
-    """``source, threshold``: documents whose ``place`` is below it hold nearly the budget.
+    """``source, threshold, left, words``: documents whose ``place`` is below the threshold fit the budget.
 
     ``sizes`` has ``source, size, place`` (a hash of 60 bits) and ``budgets`` has ``source,
     budget``. Each level sums words by bucket of one hash digit and keeps only the bucket in
-    which a budget runs out. The last digit leaves one document, or some of equal hash; they
-    come in if that ends nearer to the budget.
+    which a budget runs out. The last digit leaves one document, or some of equal hash, with
+    ``words`` words, more than the ``left`` ones. If all documents fit, ``words`` is null.
     """
     state = budgets.select("source", F.col("budget").alias("left"), F.lit(0).cast("long").alias("threshold"))
     inside = sizes.select("source", "size", "place")
@@ -102,10 +102,8 @@ def hash_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
             ),
             "mix-thresholds",
         )
-        if level == 0:
-            settled = state.filter("digit IS NULL").select("source", "threshold")
-        else:
-            settled = settled.unionByName(state.filter("digit IS NULL").select("source", "threshold"))
+        whole = state.filter("digit IS NULL").select("source", "threshold", "left", "words")
+        settled = whole if level == 0 else settled.unionByName(whole)
         open_cuts = state.filter("digit IS NOT NULL")
         boundary = open_cuts.select(F.col("source").alias("of"), F.col("digit").alias("at"))
         inside = saved(
@@ -115,8 +113,24 @@ def hash_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
             "mix-boundary",
         )
         state = open_cuts.drop("digit")
-    nearer = (2 * F.col("left") > F.col("words")).cast("long")
-    return settled.unionByName(state.select("source", (F.col("threshold") + nearer).alias("threshold")))
+    return settled.unionByName(state.select("source", "threshold", "left", "words"))
+
+
+def fill_budgets(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """``source, threshold, room, second``: which documents hold nearly the budget.
+
+    They are those with a ``place`` below ``threshold``, and of the others with at most ``room`` words
+    those with a place below ``second``. The last of these comes in if that ends nearer to the budget.
+    """
+    first = saved(hash_thresholds(sizes, budgets).select("source", "threshold", F.col("left").alias("room")), "mix-first")
+    known = first.withColumnRenamed("source", "of")
+    small = sizes.join(known, F.col("source").eqNullSafe(F.col("of"))).filter("place >= threshold AND size <= room")
+    second = hash_thresholds(small, first.select("source", F.col("room").alias("budget")))
+    nearer = F.coalesce((2 * F.col("left") > F.col("words")).cast("long"), F.lit(0))
+    second = second.select(F.col("source").alias("of"), (F.col("threshold") + nearer).alias("second"))
+    return first.join(second, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "source", "threshold", "room", F.coalesce("second", F.lit(0)).alias("second")
+    )
 
 
 def mix_sources(
@@ -130,7 +144,7 @@ def mix_sources(
     """How often the mix takes each document: ``doc_id, place, size, source_size, target, copies``.
 
     ``size`` is the number of words (null text: none). A source whose target is above its size
-    gives whole passes, then documents below a hash threshold once more. Null is a source of
+    gives whole passes, then documents chosen by their hash once more. Null is a source of
     its own. ``place`` hashes id and text, so reruns agree and exact repeats are taken together.
     Empty documents count nothing and are taken like others of their source.
     """
@@ -147,19 +161,22 @@ def mix_sources(
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plans = targets.withColumn("passes", passes.cast("int"))
     budgets = plans.select("source", (F.col("target") - F.col("passes") * F.col("source_size")).alias("budget"))
-    cuts = hash_thresholds(sizes, budgets).withColumnRenamed("source", "cut_source")
+    cuts = fill_budgets(sizes, budgets).withColumnRenamed("source", "cut_source")
     plans = saved(
         plans.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
             F.col("source").alias("of"), "source_size", "target", "passes",
             # Only a source with words left to give takes part of another pass.
             F.when(F.col("target") > F.col("passes") * F.col("source_size"), F.coalesce("threshold", F.lit(0)))
             .otherwise(0).alias("threshold"),
+            F.when(F.col("target") > F.col("passes") * F.col("source_size"), F.col("second")).otherwise(0).alias("second"),
+            "room",
         ),
         "mix-plans",
     )
+    again = (F.col("place") < F.col("threshold")) | ((F.col("size") <= F.col("room")) & (F.col("place") < F.col("second")))
     return sizes.join(plans, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "place", "size", "source_size", "target",
-        (F.col("passes") + (F.col("place") < F.col("threshold")).cast("int")).alias("copies"),
+        (F.col("passes") + F.coalesce(again, F.lit(False)).cast("int")).alias("copies"),
     )
 
 

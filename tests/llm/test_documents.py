@@ -175,6 +175,32 @@ def test_mixing(spark, docs):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_targets_equal_repeated_sharing(spark):
+    sizes = {"a": 10, "b": 5000, "c": 300, "d": 40, None: 2000}
+    rows = [(i, "w " * 10, s) for s, n in sizes.items() for i in range(n // 10)]
+    weights = dict(zip(sizes, (5, 2, 1, 5, 2)))
+    want, spare, open_sources = dict.fromkeys(sizes, 0.0), float(sum(sizes.values())), set(sizes)
+    while spare > 1e-6:
+        share = spare / sum(weights[s] for s in open_sources)
+        for s in open_sources:
+            want[s] += share * weights[s]
+        spare = sum(max(want[s] - 3 * sizes[s], 0) for s in open_sources)
+        full = {s for s in open_sources if want[s] >= 3 * sizes[s]}
+        want |= {s: 3.0 * sizes[s] for s in full}
+        open_sources -= full
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = {r.source_size: r.target for r in mixed.select("source_size", "target").distinct().collect()}
+    assert got == pytest.approx({sizes[s]: want[s] for s in sizes})
+
+
+def test_mix_fills_what_a_long_document_leaves(spark):
+    # One document of 500 words and many short ones: whichever comes first, the target is met to half a short one.
+    rows = [(i, "w " * (500 if i < 5 else 2), s) for s in "ab" for i in range(400)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(3.0, 2.0)).toPandas()
+    taken = (mixed["size"] * mixed.copies).groupby(mixed.target).sum()
+    assert (abs(taken - taken.index) <= 1.01).all()
+
+
 def test_token_files(spark, docs, tmp_root):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_tokens(docs, f"{tmp_root}/tokens", file)
