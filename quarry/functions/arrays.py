@@ -23,11 +23,6 @@ def tail(values: Column | str) -> Column:
     )
 
 
-def sorted_distinct(values: Column | str) -> Column:
-    """Distinct elements in ascending order (code-point order for strings)."""
-    return F.array_sort(F.array_distinct(_col(values)))
-
-
 def ordered_pairs_within(values: Column | str) -> Column:
     """Every pair ``(a, b)`` with ``a`` before ``b`` in the array, as structs.
 

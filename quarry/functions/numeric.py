@@ -21,12 +21,6 @@ def fahrenheit_to_celsius(c: Column | str) -> Column:
     return (_col(c) - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0)
 
 
-def ordered_pair(a: Column | str, b: Column | str, names: tuple[str, str] = ("id_a", "id_b")) -> list[Column]:
-    """The smaller value first, then the larger one."""
-    a, b = _col(a), _col(b)
-    return [F.least(a, b).alias(names[0]), F.greatest(a, b).alias(names[1])]
-
-
 def md5_bucket(key: Column | str, seed: int, buckets: int = 100) -> Column:
     """Stable bucket of ``key``: first 8 hex digits of MD5(``seed:key``) modulo ``buckets``.
 

@@ -54,11 +54,6 @@ def strip(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, "")
 
 
-def is_blank(c: Column | str) -> Column:
-    """True when the value is empty or only white space."""
-    return strip(c) == F.lit("")
-
-
 def all_digits(c: Column | str) -> Column:
     """True when the value is one or more ASCII digits with nothing else (null stays null)."""
     return _col(c).rlike(ALL_DIGITS_PATTERN)

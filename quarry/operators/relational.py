@@ -39,26 +39,6 @@ def derive(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.withColumn(name, expr)
 
 
-def filter_rows(df: DataFrame, cond: Column | str) -> DataFrame:
-    """Keeps rows where ``cond`` (a Column or SQL text) is true; null counts as false."""
-    return df.filter(cond)
-
-
-def drop_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drops rows with a null in any of ``cols``."""
-    return df.dropna(subset=list(cols))
-
-
-def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Rows whose ``col`` is one of the literal ``values``."""
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def case_when(df: DataFrame, name: str, cond: Column, a: Column, b: Column) -> DataFrame:
-    """``name = a if cond else b``; a null condition gives ``b``."""
-    return df.withColumn(name, F.when(cond, a).otherwise(b))
-
-
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Converts columns to the given types; a value that does not convert becomes null."""
     return df.select(
@@ -80,11 +60,6 @@ def trim_columns(df: DataFrame, characters: str | None = None) -> DataFrame:
 # Joins
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join; the key columns appear once."""
-    return left.join(right, on, "inner")
-
-
 def denormalize(
     fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]], cols: Sequence[str]
 ) -> DataFrame:
@@ -125,11 +100,6 @@ def group_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def group_sum(df: DataFrame, keys: Sequence[str], col: str, name: str = "total") -> DataFrame:
-    """Sum of ``col`` per key, combined map-side first."""
-    return df.groupBy(*keys).agg(F.sum(col).alias(name))
-
-
 def group_mean(df: DataFrame, keys: Sequence[str], col: str, digits: int | None = None, name: str = "mean") -> DataFrame:
     """Mean of ``col`` per key, optionally rounded half-up to ``digits``."""
     mean = F.avg(col)
@@ -150,11 +120,6 @@ def group_sorted_set(df: DataFrame, key: str, col: str, name: str = "values") ->
     return df.groupBy(key).agg(F.array_sort(F.collect_set(col)).alias(name))
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows of the projection on ``cols`` (all columns by default)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def having_count(df: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
     """Groups with more than ``above`` rows, with their count ``n``."""
     return group_count(df, keys).filter(F.col("n") > F.lit(above))
@@ -196,16 +161,6 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 # Ordering
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Global sort on one or more keys (range-partitioned)."""
-    return df.orderBy(*keys)
-
-
-def limit_rows(df: DataFrame, n: int) -> DataFrame:
-    """Any ``n`` rows; sort first on a unique key to make them specific."""
-    return df.limit(n)
-
-
 def top_k(df: DataFrame, keys: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in the order ``keys``, numbered 1 to ``k`` in ``rank_col``.
 
