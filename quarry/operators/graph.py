@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.lineage import Levels, cut_lineage, saved
+from quarry.operators.lineage import Levels, bucketed, saved
 
 
 def graph_vertices(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -145,24 +145,48 @@ def rank_step(ranks: DataFrame, weighted_edges: DataFrame) -> DataFrame:
     return shares.groupBy("page").agg(F.sum("share").alias("rank"))
 
 
+def link_parts(edges: DataFrame, most: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """``edges`` with their ``out_degree``, stored by source for many joins, and the sources in several parts.
+
+    A source with over ``most`` links has them in parts of about that size, so that none fills a
+    task. The first table is ``src, part, dst, out_degree``; the second, ``wide, parts``, has at
+    most one row for every ``most`` edges.
+    """
+    parts = F.ceil(F.col("out_degree") / most)
+    weighted = with_out_degree(edges).select("src", F.pmod(F.xxhash64("dst"), parts).alias("part"), "dst", "out_degree")
+    stored = bucketed(weighted, "links", "src", "part")
+    wide = stored.filter(F.col("out_degree") > most).groupBy(F.col("src").alias("wide")).agg(F.first(parts).alias("parts"))
+    return stored, saved(wide, "wide")
+
+
+def parted_rank_step(ranks: DataFrame, links: DataFrame, wide: DataFrame) -> DataFrame:
+    """``rank_step`` over the two tables of ``link_parts``: ranks travel to the links, which stay in place."""
+    parts = F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)
+    sent = ranks.join(wide, F.col("page") == F.col("wide"), "left").select("page", "rank", F.explode(parts).alias("to_part"))
+    shares = links.join(sent, (F.col("src") == F.col("page")) & (F.col("part") == F.col("to_part"))).select(
+        F.col("dst").alias("page"), (F.col("rank") / F.col("out_degree")).alias("share")
+    )
+    return shares.groupBy("page").agg(F.sum("share").alias("rank"))
+
+
 def pagerank(
-    sources: DataFrame, edges: DataFrame, iterations: int = 10, checkpoint_every: int = 3
+    sources: DataFrame, edges: DataFrame, iterations: int = 10, checkpoint_every: int = 3, part_links: int = 100_000
 ) -> DataFrame:
     """Undamped link rank: rank ``1/N`` per source, then exactly ``iterations`` rounds.
 
     There is no damping factor and no convergence test, unlike the damped form of
     Brin and Page (1998): rank held by pages without out-links leaks away, and pages
-    that receive nothing disappear. Edges and their out-degrees are computed and
-    checkpointed once; the rank table is checkpointed every ``checkpoint_every``
-    rounds. Adaptive execution splits the links of a very large page in each round's
-    join. Returns ``(page, rank)`` by descending rank.
+    that receive nothing disappear. Edges are shuffled once, into buckets that every round
+    joins where they lie (a page with over ``part_links`` links
+    has several); the rank table is written every ``checkpoint_every`` rounds.
+    Returns ``(page, rank)`` by descending rank.
     """
-    weighted = cut_lineage(with_out_degree(edges))
+    links, wide = link_parts(edges, part_links)
     ranks = sources.select("page", (F.lit(1.0) / sources.agg(F.count(F.lit(1))).scalar()).alias("rank"))
     for i in range(iterations):
-        ranks = rank_step(ranks, weighted)
+        ranks = parted_rank_step(ranks, links, wide)
         if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
-            ranks = cut_lineage(ranks)
+            ranks = saved(ranks, "ranks")
     return ranks.orderBy(F.desc("rank"), F.asc("page"))
 
 
@@ -215,6 +239,26 @@ def one_way_neighbors(edges: DataFrame, hub: str | Column, out_col: str = "iata"
     return per_vertex.filter(F.col("o") + F.col("i") == 1).select(out_col)
 
 
+def suggested_links(edges: DataFrame, k: int = 10) -> DataFrame:
+    """Per ``src``, the ``k`` vertices most of its neighbours link to but it doesn't itself.
+
+    ``edges`` must be distinct. Returns ``src, rank, suggested, n_via``: suggestions by the number
+    of neighbours that lead to them, ties by code point; never ``src`` itself. Links known already
+    are marked in the same aggregation that counts the neighbours, so the two-step paths are
+    shuffled once, and each task keeps its own best ``k`` before the ranking.
+    """
+    edges = saved(edges.select("src", "dst"), "links")
+    onward = edges.select(F.col("src").alias("via"), F.col("dst").alias("suggested"))
+    paths = edges.join(onward, F.col("dst") == F.col("via")).filter("src <> suggested").select("src", "suggested", F.lit(1).alias("via"))
+    known = edges.select("src", F.col("dst").alias("suggested"), F.lit(None).cast("int").alias("via"))
+    counted = paths.unionByName(known).groupBy("src", "suggested").agg(
+        F.count("via").alias("n_via"), F.bool_or(F.col("via").isNull()).alias("known")
+    )
+    best = Window.partitionBy("src").orderBy(F.desc("n_via"), "suggested")
+    ranked = counted.filter("NOT known").withColumn("rank", F.row_number().over(best))
+    return ranked.filter(F.col("rank") <= k).select("src", "rank", "suggested", "n_via")
+
+
 def shortest_paths(
     edges: DataFrame,
     landmarks: DataFrame | Iterable[str],

@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from quarry.session import ensure_checkpoint_dir, scratch_path
-
+import uuid
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the session's checkpoint folder and start a fresh plan.
+from pyspark.sql import DataFrame
 
-    Loops (link rank rounds, breadth-first search levels) call this once per round so
-    the plan stays small and a lost executor only recomputes the current round. The
-    checkpoint is reliable: it lives in shared storage, not on executor disks, and
-    keeps the output partitioning, so a join on the same key does not shuffle again.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from quarry.session import scratch_path
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Writes ``df`` to the shared work folder and reads it back.
 
     Cuts lineage so that a lost executor costs no recomputation, gives every later
     reader the same rows, and lets the planner see the table's real size.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Like ``saved``, but in buckets by ``keys``: joins on all of them don't shuffle these rows again.
+
+    There are as many buckets as the session has shuffle partitions. The catalog entry that Spark
+    needs to write buckets goes at once; the files stay until the application ends.
+    """
+    spark = df.sparkSession
+    n, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"{name}_{uuid.uuid4().hex}"
+    rows = df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys)
+    rows.option("path", scratch_path(spark, name)).format("parquet").saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 class Levels:
     """A table that grows by one part for each level of a search; ``level`` tells the parts apart.
 

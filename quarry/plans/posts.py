@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from quarry.functions.arrays import ordered_pairs_within
 from quarry.functions.strings import split_delimited, strip_all
-from quarry.operators import text, windows
+from quarry.operators import graph, text, windows
 from quarry.operators.relational import top_k
 from quarry.session import read_table, table_location, utc_date, utc_instant
 from quarry.sources.csv import read_csv_typed
@@ -131,6 +131,12 @@ def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
+def mention_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per author, up to ``k`` names they never mention but most people they mention do."""
+    found = graph.suggested_links(mention_edges(spark, data_dir), k)
+    return found.withColumnRenamed("src", "author_name")
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts over post text split at single spaces."""
     return text.word_count(_posts(spark, data_dir).select("text"), "text", " ")
@@ -324,6 +330,14 @@ m AS (
 )
 SELECT src, dst, count(*) AS n FROM m WHERE dst <> '' GROUP BY src, dst"""
 
+MENTION_SUGGESTIONS_SQL = f"""WITH e AS (SELECT src, dst FROM ({MENTION_EDGES_SQL})),
+s AS (
+    SELECT a.src AS author_name, b.dst AS suggested, count(*) AS n_via FROM e a JOIN e b ON a.dst = b.src
+    WHERE a.src <> b.dst AND (a.src, b.dst) NOT IN (SELECT (src, dst) FROM e) GROUP BY ALL
+),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY author_name ORDER BY n_via DESC, suggested) AS INT) AS rank FROM s)
+SELECT author_name, rank, suggested, n_via FROM r WHERE rank <= 10"""
+
 WORD_COUNT_SQL = """SELECT word, count(*) AS n FROM (SELECT unnest(string_split(text, ' ')) AS word FROM posts) GROUP BY word"""
 
 POSTS_DEDUPE_SQL = """SELECT DISTINCT *, CAST(posted_at AS DATE) AS post_date FROM posts"""

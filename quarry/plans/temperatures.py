@@ -1,4 +1,4 @@
-"""Jobs over thermometer readings: a filtered mean in Celsius and daily station summaries.
+"""Jobs over thermometer readings: a filtered mean in Celsius, daily station summaries and frost spells.
 
 Input: ``temp_readings`` (``reading_id, station_id, read_at, fahrenheit``); repeated
 deliveries share ``reading_id``.
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numeric import fahrenheit_to_celsius
 from quarry.operators.relational import filtered_mean
-from quarry.session import read_table, utc_date
+from quarry.operators.windows import unbroken_runs
+from quarry.session import read_table, utc_date, utc_instant
 
 
 def freezing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,23 @@ def station_daily_temps(spark: SparkSession, data_dir: str, floor_f: float = -20
     return daily.withColumn("mean_c", fahrenheit_to_celsius("mean_f"))
 
 
+def frost_spells(spark: SparkSession, data_dir: str, freezing_f: float = 32.0, floor_f: float = -200.0) -> DataFrame:
+    """Longest runs of successive readings of a station that never rise above ``freezing_f``.
+
+    Repeated deliveries count once; null, NaN and values below ``floor_f`` (sentinels) are left out
+    and don't end a spell. One row per spell, named by its first reading.
+    """
+    readings = read_table(spark, data_dir, "temp_readings")
+    kept = readings.filter(~F.isnan("fahrenheit") & (F.col("fahrenheit") >= F.lit(floor_f))).select(
+        "reading_id", "station_id", utc_instant(readings, "read_at").alias("read_at"), "fahrenheit"
+    )
+    runs = unbroken_runs(
+        kept.dropDuplicates(["reading_id"]), F.col("fahrenheit") <= F.lit(freezing_f), "station_id", "read_at", "reading_id",
+        F.min("fahrenheit").alias("min_f"),
+    )
+    return runs.select("first_id", "station_id", "started_at", "ended_at", "n", "min_f")
+
+
 # Reference SQL (DuckDB).
 
 FREEZING_MEAN_SQL = """WITH c AS (
@@ -64,3 +82,14 @@ STATION_DAILY_TEMPS_SQL = """WITH d AS (
 SELECT station_id, read_date, count(*) AS n, min(fahrenheit) AS min_f, max(fahrenheit) AS max_f,
        avg(fahrenheit) AS mean_f, (avg(fahrenheit) - 32) * 5 / 9 AS mean_c
 FROM d GROUP BY station_id, read_date"""
+
+FROST_SPELLS_SQL = """WITH d AS (
+    SELECT DISTINCT reading_id, station_id, read_at, fahrenheit FROM temp_readings
+    WHERE fahrenheit IS NOT NULL AND NOT isnan(fahrenheit) AND fahrenheit >= -200
+),
+r AS (
+    SELECT *, count(*) FILTER (fahrenheit > 32) OVER (PARTITION BY station_id ORDER BY read_at, reading_id) AS spell FROM d
+)
+SELECT arg_min(reading_id, (read_at, reading_id)) AS first_id, station_id, min(read_at) AS started_at, max(read_at) AS ended_at,
+       count(*) AS n, min(fahrenheit) AS min_f
+FROM r WHERE fahrenheit <= 32 GROUP BY station_id, spell"""
