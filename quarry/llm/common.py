@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: word arrays and intermediate tables."""
+"""Helpers shared by the corpus operators: word arrays, labels, folds and sums over tasks."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
-
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -26,17 +24,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
 
-def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-    """Writes ``df`` to the shared work folder and reads it back.
-
-    Cuts lineage so that a lost executor costs no recomputation, gives every later
-    reader the same rows, and lets the planner see the table's real size.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bounded_labels(labels: DataFrame, label_col: str, max_rows: int, id_col: str = "doc_id") -> DataFrame:
     """``doc_id, label`` of about ``max_rows`` labelled rows, chosen by a hash of the id.
 

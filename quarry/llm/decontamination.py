@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import UPPER, saved
+from quarry.llm.common import UPPER
+from quarry.operators.lineage import saved
 from quarry.session import read_table
 
 WINDOW = 10

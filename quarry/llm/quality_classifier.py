@@ -16,7 +16,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import bounded_labels, id_remainder, saved, word_array
+from quarry.llm.common import bounded_labels, id_remainder, word_array
+from quarry.operators.lineage import saved
 from quarry.session import read_table
 
 MAX_FIT_ROWS = 50_000

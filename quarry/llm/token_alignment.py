@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quarry.llm.common import row_parts, saved
+from quarry.llm.common import row_parts
 from quarry.llm.token_store import BYTE_CHARS, PieceEncoder
+from quarry.operators.lineage import saved
 from quarry.session import read_table
 
 # Bytes of text that a task aligns at once, and links that it counts at once.

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import bounded_labels, id_remainder, saved
+from quarry.llm.common import bounded_labels, id_remainder
+from quarry.operators.lineage import saved
 from quarry.session import read_table
 
 MAX_FIT_ROWS = 20_000
@@ -211,7 +212,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 def classify_toxicity(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """``doc_id, score`` of every document, by a model of ``labels`` (``doc_id, toxic``).
 
-    About ``max_fit_rows`` labelled documents at most enter the fit.
+    About ``max_fit_rows`` labelled documents at most enter the fit, which runs on the driver over
+    the numbers of their terms: at most ``max_fit_rows`` times 4,096 of 8 bytes each, about 650 MB
+    with the default, and a few percent of that for texts of usual length. Every row gets a score,
+    repeated rows and those without an id too; rows without an id never enter the fit.
     """
     chosen = bounded_labels(labels, "toxic", max_fit_rows)
     rows = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), "toxicity-fit")

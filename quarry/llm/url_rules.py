@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import ascii_lower, saved
+from quarry.llm.common import ascii_lower
+from quarry.operators.lineage import saved
 from quarry.session import read_table
 
 # Host, path and verdict of the default rules.

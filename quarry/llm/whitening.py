@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import saved, summed
+from quarry.llm.common import summed
+from quarry.operators.lineage import saved
 from quarry.session import read_table
 
 N_COMPONENTS = 16

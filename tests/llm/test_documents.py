@@ -17,10 +17,10 @@ from tokenizers import Tokenizer
 from quarry.llm import simhash
 from quarry.llm.decontamination import _candidates, benchmark_overlap, item_windows
 from quarry.llm.mixing import mix_sources
-from quarry.llm.quality_classifier import quality_scores
+from quarry.llm.quality_classifier import classify_quality, quality_scores
 from quarry.llm.quality_rules import RULES, cheapest_first, judge, text_counts
 from quarry.llm.token_store import SLICE_BYTES, PieceEncoder, id_checksums, read_tokens, slices, write_tokens
-from quarry.llm.toxicity import toxicity_scores
+from quarry.llm.toxicity import classify_toxicity, toxicity_scores
 from quarry.session import read_table
 from tests.oracle import data_dir
 
@@ -234,6 +234,19 @@ def test_slices_keep_every_row():
     assert len(parts) > 3 and all(part.num_rows for part in parts)
 
 
+@pytest.mark.parametrize("classify, label", [(classify_quality, "quality"), (classify_toxicity, "toxic")])
+def test_classifiers_score_every_odd_row(spark, docs, classify, label):
+    long = spark.createDataFrame([(20, "Long " * 400_000, "a", 1, "x", "y", "z")], SCHEMA)
+    rows = docs.unionByName(long).withColumns({label: F.lit("clash"), "x": F.lit("clash"), "label": F.lit("clash")})
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0), (3, 1), (5, 0), (8, None), (None, 1), (99, 1)], f"doc_id long, {label} int")
+    scores = classify(rows, labels).collect()
+    assert Counter(r["doc_id"] for r in scores) == Counter([*(r[0] for r in ROWS), 20])
+    assert all(0 <= r["score"] <= 1 for r in scores)
+    assert len({r["score"] for r in scores if r["doc_id"] in (4, 5)}) == 1
+    assert classify(rows.limit(0), labels).count() == 0
+    assert classify(rows, labels.limit(0)).count() == len(ROWS) + 1
+
+
 @pytest.mark.parametrize("scores, label, fold", [(quality_scores, "quality", (4, 2)), (toxicity_scores, "toxic", (3, 1))])
 def test_held_out_accuracy(spark, scores, label, fold):
     folder = data_dir("sf0.1")
