@@ -30,16 +30,3 @@ def md5_bucket(key: Column | str, seed: int, buckets: int = 100) -> Column:
     text = F.concat(F.lit(f"{seed}:"), _col(key).cast("string"))
     head = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
     return F.pmod(head, F.lit(buckets)).cast("int")
-
-
-def is_prime(c: Column | str) -> Column:
-    """True when the integer is prime, by trial division up to its square root.
-
-    Values below 2 are not prime; 2 and 3 are handled before the divisor sequence,
-    since ``sequence(2, 1)`` would count down.
-    """
-    n = _col(c).cast("long")
-    limit = F.floor(F.sqrt(n.cast("double"))).cast("long")
-    divisors = F.sequence(F.lit(2).cast("long"), limit)
-    has_divisor = F.exists(divisors, lambda d: F.pmod(n, d) == 0)
-    return F.when(n < 2, False).when(n < 4, True).otherwise(~has_divisor)

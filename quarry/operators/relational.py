@@ -1,4 +1,4 @@
-"""General relational operators: projection, filters, joins, aggregates, ordering, sets.
+"""General relational operators: projection, aggregates, ordering and SQL.
 
 Most are thin, named compositions of DataFrame calls so that jobs read as a sequence
 of steps; each documents the Spark plan it produces.
@@ -7,7 +7,6 @@ of steps; each documents the Spark plan it produces.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.strings import strip
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-# Projections and filters
+# Projections
 
 
 def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
@@ -34,18 +29,6 @@ def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
     return df.select(*cols)
 
 
-def derive(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Adds or replaces column ``name``."""
-    return df.withColumn(name, expr)
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Converts columns to the given types; a value that does not convert becomes null."""
-    return df.select(
-        *[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns]
-    )
-
-
 def trim_columns(df: DataFrame, characters: str | None = None) -> DataFrame:
     """Strips column names and string values (other types kept): of white space, or of ``characters`` only."""
     cols = []
@@ -57,30 +40,9 @@ def trim_columns(df: DataFrame, characters: str | None = None) -> DataFrame:
     return df.select(*cols)
 
 
-# Joins
-
-
-def denormalize(
-    fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]], cols: Sequence[str]
-) -> DataFrame:
-    """Chains inner joins of ``fact`` to each ``(dimension, key)`` and dedupes ``cols``.
-
-    Dimensions should already be projected and deduplicated so a key with several
-    rows fans out as little as possible.
-    """
-    joined = reduce(lambda acc, d: acc.join(d[0], d[1], "inner"), dims, fact)
-    return joined.select(*cols).distinct()
-
-
 # Aggregates
 
 
-def count_rows(df: DataFrame, cond: Column | str | None = None) -> DataFrame:
-    """One row, column ``n``: rows (passing ``cond`` when given)."""
-    rows = df if cond is None else df.filter(cond)
-    return rows.agg(F.count(F.lit(1)).alias("n"))
-
-
 def filtered_mean(df: DataFrame, expr: Column, cond: Column) -> DataFrame:
     """``n``, ``total`` and ``mean`` of ``expr`` over rows where ``cond`` holds.
 
@@ -100,14 +62,6 @@ def group_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def group_mean(df: DataFrame, keys: Sequence[str], col: str, digits: int | None = None, name: str = "mean") -> DataFrame:
-    """Mean of ``col`` per key, optionally rounded half-up to ``digits``."""
-    mean = F.avg(col)
-    if digits is not None:
-        mean = F.round(mean, digits)
-    return df.groupBy(*keys).agg(mean.alias(name))
-
-
 def group_rate(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Per key: group size ``n`` and ``rate``, the mean of a 0/1 ``flag``."""
     return df.groupBy(*keys).agg(
@@ -115,16 +69,6 @@ def group_rate(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     )
 
 
-def group_sorted_set(df: DataFrame, key: str, col: str, name: str = "values") -> DataFrame:
-    """Sorted distinct non-null values of ``col`` per ``key``."""
-    return df.groupBy(key).agg(F.array_sort(F.collect_set(col)).alias(name))
-
-
-def having_count(df: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
-    """Groups with more than ``above`` rows, with their count ``n``."""
-    return group_count(df, keys).filter(F.col("n") > F.lit(above))
-
-
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: ``n`` non-null values, ``mean``, sample ``stddev``, ``min_value``, ``max_value``.
 
@@ -172,19 +116,6 @@ def top_k(df: DataFrame, keys: Sequence[Column], k: int, rank_col: str = "rank")
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*keys)))
 
 
-# Sets
-
-
-def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Concatenates inputs by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
-def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Positional union without duplicates; names come from ``a``."""
-    return a.union(b).distinct()
-
-
 # SQL
 
 

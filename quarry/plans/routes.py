@@ -132,6 +132,23 @@ def far_airports(
     return graph.far_vertices(paths, None, min_hops)
 
 
+def nearest_hubs(
+    spark: SparkSession, data_dir: str, hubs: Iterable[str] | None = None, country: str = DEFAULT_COUNTRY
+) -> DataFrame:
+    """The hub that each airport reaches with fewest flights: ``id, hub, hops, extra_hops``.
+
+    Of equally near hubs it is the one with the smallest code. ``extra_hops`` says how many more flights
+    the busiest airport takes, null if there is no way to it or it is not among ``hubs``. Without ``hubs``
+    the three airports with most incoming routes are used. Airports that reach no hub are absent.
+    """
+    edges = _edges(spark, data_dir, country)
+    distances = graph.landmark_map(graph.shortest_paths(edges, _landmarks(edges, hubs, 3), direction="to"))
+    by_hops = F.transform(F.map_entries("distances"), lambda e: F.struct(e["value"].alias("hops"), e["key"].alias("hub")))
+    to_busiest = F.try_element_at("distances", graph.busiest_vertex(edges))
+    found = distances.select("id", F.array_min(by_hops).alias("nearest"), to_busiest.alias("to_busiest"))
+    return found.select("id", "nearest.hub", "nearest.hops", (F.col("to_busiest") - F.col("nearest.hops")).alias("extra_hops"))
+
+
 def route_pagerank(
     spark: SparkSession, data_dir: str, iterations: int = 10, country: str = DEFAULT_COUNTRY
 ) -> DataFrame:
@@ -268,6 +285,10 @@ best AS (SELECT id, landmark, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP
 
 HOPS_TO_LANDMARKS_SQL = _bfs_sql("to", 3) + "\nSELECT id, landmark, hops FROM best"
 HOPS_FROM_LANDMARK_SQL = _bfs_sql("from", 3) + "\nSELECT id, landmark, hops FROM best"
+NEAREST_HUBS_SQL = _bfs_sql("to", 3) + """
+SELECT b.id, b.landmark AS hub, b.hops, m.hops - b.hops AS extra_hops
+FROM best b LEFT JOIN best m ON m.id = b.id AND m.landmark = (SELECT id FROM indeg ORDER BY n DESC, id LIMIT 1)
+QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY b.hops, b.landmark) = 1"""
 FAR_AIRPORTS_SQL = _bfs_sql("to", 1) + "\nSELECT id, hops FROM best WHERE hops >= 4 ORDER BY hops, id"
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.arrays import ordered_pairs_within, tail
 from quarry.functions.bands import bin_index, label_bands
-from quarry.functions.numeric import is_finite, is_prime, md5_bucket
+from quarry.functions.numeric import is_finite, md5_bucket
 from quarry.functions.strings import (
     all_digits,
     is_decimal_number,
@@ -71,13 +71,6 @@ def test_bins_and_bands_on_edges(spark):
     assert got[120.0] == (4.0, "70 and above")
 
 
-def test_prime_count_in_range(spark):
-    n = spark.range(100, 10001).filter(is_prime(F.col("id"))).count()
-    assert n == 1204
-    small = [r["id"] for r in spark.range(-3, 12).filter(is_prime("id")).collect()]
-    assert small == [2, 3, 5, 7, 11]
-
-
 def test_md5_bucket_matches_python(spark):
     keys = [0, 1, 17, 123456789012]
     df = spark.createDataFrame([(k,) for k in keys], "k long").select("k", md5_bucket("k", 42).alias("b"))

@@ -1,6 +1,5 @@
-"""General operators: aggregates, ordering, sets and SQL."""
+"""General operators: aggregates, ordering and SQL."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as R
@@ -27,40 +26,16 @@ def test_top_k_with_ties_at_the_cut(spark):
     assert got == [(1, "b"), (2, "a"), (3, "c")]
 
 
-def test_sets_and_joins(spark):
-    a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, v string")
-    b = spark.createDataFrame([(1, "x"), (2, "y")], "k int, w string")
-    assert R.union_distinct(a, b).count() == 2
-    assert R.union_all([a, a]).count() == 4
-    dim = spark.createDataFrame([(1, "one"), (1, "uno")], "id int, label string")
-    out = R.denormalize(a, [(dim, "id")], ["id", "label"])
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "one"), (1, "uno")]
-
-
 def test_group_helpers(spark):
     df = spark.createDataFrame([("a", 1, 1), ("a", 2, 0), ("b", 5, None), ("b", 5, 1)], "k string, v int, f int")
-    assert {r["k"]: r["values"] for r in R.group_sorted_set(df, "k", "v").collect()} == {"a": [1, 2], "b": [5]}
-    assert {r["k"]: r["mean"] for r in R.group_mean(df, ["k"], "v", 1).collect()} == {"a": 1.5, "b": 5.0}
     rate = {r["k"]: (r["n"], r["rate"]) for r in R.group_rate(df, ["k"], "f").collect()}
     assert rate == {"a": (2, 0.5), "b": (2, 1.0)}
 
 
-def test_cast_columns_turns_bad_values_into_null(spark):
-    df = spark.createDataFrame([("12", "x"), ("1e3", "y"), ("abc", "z")], "a string, b string")
-    got = [r["a"] for r in R.cast_columns(df, {"a": "int"}).collect()]
-    assert got == [12, None, None]
-
-
 def test_sql_and_dataframe_forms_agree(spark):
     df = spark.createDataFrame([("CO", "74"), ("CO", " 74"), ("co", "70"), ("CO", "6-2")], "state string, height string")
     sql = R.sql_query(
         spark, r"SELECT count(*) AS n FROM {t} WHERE state = :s AND height RLIKE '^[0-9]+\\z'", args={"s": "CO"}, t=df
     ).first()["n"]
-    frame = R.count_rows(df, (F.col("state") == "CO") & F.col("height").rlike(r"^[0-9]+\z")).first()["n"]
+    frame = df.filter((F.col("state") == "CO") & F.col("height").rlike(r"^[0-9]+\z")).count()
     assert sql == frame == 1
-
-
-@pytest.mark.parametrize("above,expected", [(0, {"a", "b"}), (1, {"a"}), (2, set())])
-def test_having_count_is_strict(spark, above, expected):
-    df = spark.createDataFrame([("a",), ("a",), ("b",)], "k string")
-    assert {r["k"] for r in R.having_count(df, ["k"], above).collect()} == expected

@@ -1,9 +1,8 @@
 """Roster write and partition-pruned lookup; route graph operators on small graphs."""
 
-import pytest
-
 from quarry.operators import graph
 from quarry.plans import roster
+from quarry.plans.routes import nearest_hubs
 from quarry.sources.parquet import read_partition
 
 
@@ -69,14 +68,6 @@ def test_graph_size_and_degrees(spark):
     assert deg == {"a": (2, 3), "b": (1, 1), "c": (1, 0)}
 
 
-@pytest.mark.parametrize("above", [0, 1])
-def test_having_count(spark, above):
-    from quarry.operators.relational import having_count
-
-    df = spark.createDataFrame([("a",), ("a",), ("b",)], "k string")
-    assert {r["k"] for r in having_count(df, ["k"], above).collect()} == ({"a", "b"} if above == 0 else {"a"})
-
-
 def test_landmark_map_lists_reached_landmarks_only(spark):
     e = _edges(spark, [("a", "b"), ("b", "c")])
     paths = graph.shortest_paths(e, ["b", "c"], "to")
@@ -84,3 +75,13 @@ def test_landmark_map_lists_reached_landmarks_only(spark):
     assert got == {"a": {"b": 1, "c": 2}, "b": {"b": 0, "c": 1}, "c": {"c": 0}}
     far = [tuple(r) for r in graph.far_vertices(paths, "c", 2).collect()]
     assert far == [("a", 2)]
+
+
+def test_nearest_hub_without_a_way_to_the_busiest_airport(spark, tmp_root):
+    folder = f"{tmp_root}/hubs"
+    routes = [("a", "x"), ("b", "x"), ("a", "y"), ("b", "a"), ("y", "z"), ("c", "y"), ("c", "d")]
+    spark.createDataFrame(routes, "src_code string, dst_code string").write.parquet(f"{folder}/routes.parquet")
+    codes = [(code, "United States") for code in "abcdxyz"]
+    spark.createDataFrame(codes, "iata string, country string").write.parquet(f"{folder}/airports.parquet")
+    got = {tuple(r) for r in nearest_hubs(spark, folder, ["x", "z"]).collect()}
+    assert got == {("x", "x", 0, 0), ("a", "x", 1, 0), ("b", "x", 1, 0), ("z", "z", 0, None), ("y", "z", 1, None), ("c", "z", 2, None)}
