@@ -6,6 +6,7 @@ model multiplies the probability that a class follows another with that of the w
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +22,14 @@ from quarry.operators.lineage import saved
 from quarry.session import read_table
 
 N_CLASSES, ROUNDS = 64, 10
-# Words that make up at least this share of all tokens are exchanged. There can't be more than 200,000 of them.
+# Words that make up at least this share of all tokens move in turn, rarer ones follow. There can't be more than 200,000 of the former.
 EXCHANGE_SHARE = 5e-6
 # Stands for the end of a text; no word holds white space.
 END = "\n"
-# Classes after the exchanged ones: the end, words not seen in training, and other words by the power of two below their count.
-END_CLASS, NEW_CLASS, BANDS = N_CLASSES, N_CLASSES + 1, N_CLASSES + 2
-ALL_CLASSES = BANDS + 63
+# Classes after the exchanged ones: the end, and words not seen in training.
+END_CLASS, NEW_CLASS = N_CLASSES, N_CLASSES + 1
+# The number of classes. Words seen once in training are written in a band of their own, with numbers higher by this.
+BANDS = N_CLASSES + 2
 # Tokens that the frequencies of all classes weigh in the choice of the next class.
 PRIOR_TOKENS = 50.0
 
@@ -37,75 +39,77 @@ def lowered(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.set_column(batch.schema.get_field_index("text"), "text", pc.ascii_lower(batch.column("text")))
 
 
-def tokenized(docs: DataFrame) -> DataFrame:
-    """``block, words, codes, doc_ids, lengths, learn``: a few megabytes of texts in a row.
+def split_words(part: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and how many each text has; a null text has none."""
+    words = pc.ascii_split_whitespace(part.column("text").cast(pa.large_string()).fill_null(""))
+    flat = words.flatten()
+    filled = pc.not_equal(flat, "")
+    before = np.append(0, np.cumsum(filled.to_numpy(zero_copy_only=False)))
+    return flat.filter(filled), np.diff(before[np.append(0, np.cumsum(words.value_lengths().to_numpy()))])
 
-    ``words`` are the distinct tokens, the end and then the most frequent first; ``codes`` number them
-    in text order, with an end after each text. ``docs`` holds ``doc_id, text, learn``; a null text is empty.
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, n``: every token of the texts to learn from, the end included."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(lowered(batch)) if part.num_rows):
+            counts = split_words(part)[0].value_counts()
+            yield pa.record_batch([counts.field("values").cast(pa.string()), counts.field("counts")], ["word", "n"])
+            yield pa.record_batch([pa.array([END]), pa.array([part.num_rows])], ["word", "n"])
+
+    return docs.filter("learn").select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def coded(docs: DataFrame, frequent: list[str]) -> DataFrame:
+    """``block, start, doc_id, learn, codes, rare``: the tokens of each text, numbered as in ``frequent``.
+
+    The first of ``frequent`` is the end, which closes each text. All other words share the next number
+    and stand in ``rare``, in text order. A few megabytes of texts make a block, in which ``start`` tokens
+    precede the text.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["block", "words", "codes", "doc_ids", "lengths", "learn"]
+    known, names = pa.array(frequent, pa.string()), ["block", "start", "doc_id", "learn", "codes", "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for part in (part for batch in batches for part in slices(lowered(batch)) if part.num_rows):
-            words = pc.ascii_split_whitespace(part.column("text").cast(pa.large_string()).fill_null(""))
-            flat = words.flatten()
-            filled = pc.not_equal(flat, "")
-            ends = np.append(0, np.cumsum(filled.to_numpy(zero_copy_only=False)))[np.append(0, np.cumsum(words.value_lengths().to_numpy()))]
-            coded = flat.filter(filled).dictionary_encode()
-            found = coded.indices.to_numpy()
-            order = np.argsort(-np.bincount(found, minlength=len(coded.dictionary)), kind="stable")
-            rank = np.empty(len(order), "<i4")
-            rank[order] = np.arange(1, len(order) + 1)
-            codes = np.insert(rank[found], ends[1:], 0).astype("<i4")
-            lists = [[END, *coded.dictionary.take(pa.array(order)).to_pylist()], np.diff(ends) + 1]
+            words, lengths = split_words(part)
+            words, ends = words.cast(pa.string()), np.cumsum(lengths)
+            numbers = pc.index_in(words, known).fill_null(len(frequent)).to_numpy()
+            codes, last = np.insert(numbers, ends, 0).astype("<i4"), np.cumsum(lengths + 1)
+            rare = np.append(0, np.cumsum(numbers == len(frequent)))[np.append(0, ends)]
+            starts, written = last - lengths - 1, codes.tobytes()
             yield pa.record_batch([
-                pa.array([block]), pa.array([lists[0]]), pa.array([codes.tobytes()]), pa.array([part.column("doc_id").to_pylist()], pa.list_(part.column("doc_id").type)),
-                pa.array([lists[1]]), pa.array([part.column("learn").to_pylist()]),
+                pa.array(np.full(len(last), block)), pa.array(starts), part.column("doc_id"), part.column("learn"),
+                pa.array([written[4 * a : 4 * b] for a, b in zip(starts.tolist(), last.tolist())], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(rare, pa.int32()), words.filter(pa.array(numbers == len(frequent)))),
             ], names)
             block += 1
 
-    columns = f"block long, words array<string>, codes binary, doc_ids array<{kind}>, lengths array<long>, learn array<boolean>"
-    return docs.select("doc_id", "text", "learn").mapInArrow(run, columns)
-
-
-def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """The words and codes of each block, and for each token whether its text is one to learn from."""
-    for batch in batches:
-        for words, codes, lengths, learn in zip(*[batch.column(c) for c in ("words", "codes", "lengths", "learn")]):
-            texts = learn.values.to_numpy(zero_copy_only=False).astype(bool)
-            yield words.values, np.frombuffer(codes.as_buffer(), "<i4"), np.repeat(texts, lengths.values.to_numpy())
-
-
-def word_counts(blocks: DataFrame) -> DataFrame:
-    """``word, n``: every token of the texts to learn from, the end included."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    columns = f"block long, start long, doc_id {kind}, learn boolean, codes binary, rare array<string>"
+    return saved(docs.select("doc_id", "text", "learn").mapInArrow(run, columns), "coded-texts", "zstd")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, codes, learn in read_blocks(batches):
-            counts = np.bincount(codes[learn], minlength=len(words))
-            some = np.flatnonzero(counts)
-            yield pa.record_batch([words.take(pa.array(some)), pa.array(counts[some])], ["word", "n"])
 
-    rows = blocks.select("words", "codes", "lengths", "learn").mapInArrow(run, "word string, n long")
-    return rows.groupBy("word").agg(F.sum("n").alias("n"))
+def read_codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all texts in a row, and how many each text has."""
+    texts = batch.column("codes")
+    return np.frombuffer(b"".join(texts.to_pylist()), "<i4"), pc.binary_length(texts).to_numpy() // 4
 
 
-def neighbours(blocks: DataFrame, frequent: list[str]) -> DataFrame:
+def neighbours(texts: DataFrame, n_frequent: int) -> DataFrame:
     """``word, next, next_n, before, before_n``: how often each frequent word stands next to which.
 
-    Words are numbered as in ``frequent``, whose first is the end; all others share the next number.
-    No list is longer than ``frequent`` and one.
+    Words are numbered as in ``coded``, so no list is longer than ``n_frequent`` and one.
     """
-    known, size = pa.array(frequent, pa.string()), len(frequent) + 1
+    size = n_frequent + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, codes, learn in read_blocks(batches):
-            number = pc.index_in(words, known).fill_null(size - 1).to_numpy().astype(np.int64)[codes]
-            pairs, n = np.unique((np.append(0, number[:-1]) * size + number)[learn], return_counts=True)
+        for batch in batches:
+            codes = read_codes(batch)[0].astype(np.int64)
+            pairs, n = np.unique(np.append(0, codes[:-1])[: len(codes)] * size + codes, return_counts=True)
             yield pa.record_batch([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
-    rows = blocks.select("words", "codes", "lengths", "learn").mapInArrow(run, "pair long, n long")
+    rows = texts.filter("learn").select("codes").mapInArrow(run, "pair long, n long")
     first, second = F.expr(f"pair div {size}"), F.col("pair") % size
     sides = F.array(
         F.struct(first.alias("word"), F.struct(second.alias("other"), "n").alias("next"), F.lit(None).alias("before")),
@@ -144,6 +148,19 @@ def best_class(own: int, after: np.ndarray, before: np.ndarray, itself: int, bet
     return int(np.argmax(gain)) if gain.max() > gain[own] + 1e-9 * abs(gain[own]) else own
 
 
+def class_pairs(near: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """``[i, j]``: how often a word of class j follows one of class i."""
+
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        nexts = batch.column("next")
+        first = np.repeat(classes[batch.column("word").to_numpy()], nexts.value_lengths().to_numpy())
+        counts = np.zeros(BANDS**2, np.int64)
+        np.add.at(counts, first * BANDS + classes[nexts.flatten().to_numpy()], batch.column("next_n").flatten().to_numpy())
+        return counts
+
+    return summed(near, tally, "long", BANDS**2).reshape(BANDS, BANDS)
+
+
 def exchanged(near: DataFrame, n_frequent: int, rounds: int = ROUNDS) -> np.ndarray:
     """The class of each frequent word and of the rest, by moving words to better classes in turn.
 
@@ -152,15 +169,7 @@ def exchanged(near: DataFrame, n_frequent: int, rounds: int = ROUNDS) -> np.ndar
     classes = np.arange(n_frequent + 1) % N_CLASSES
     classes[0], classes[-1] = END_CLASS, NEW_CLASS
     for turn in range(rounds):
-
-        def tally(batch: pa.RecordBatch, classes: np.ndarray = classes) -> np.ndarray:
-            nexts = batch.column("next")
-            first = np.repeat(classes[batch.column("word").to_numpy()], nexts.value_lengths().to_numpy())
-            counts = np.zeros(BANDS * BANDS, np.int64)
-            np.add.at(counts, first * BANDS + classes[nexts.flatten().to_numpy()], batch.column("next_n").flatten().to_numpy())
-            return counts
-
-        between = summed(near, tally, "long", BANDS**2).reshape(BANDS, BANDS)
+        between = class_pairs(near, classes)
 
         def moves(batches: Iterator[pa.RecordBatch], classes: np.ndarray = classes, between: np.ndarray = between, turn: int = turn) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -180,69 +189,152 @@ def exchanged(near: DataFrame, n_frequent: int, rounds: int = ROUNDS) -> np.ndar
     return classes
 
 
-def vocabulary(counts: DataFrame, frequent: list[str], classes: np.ndarray) -> DataFrame:
-    """``word, n, class`` of every word seen in training."""
-    spark = counts.sparkSession
-    chosen = spark.createDataFrame(pa.table({"word": pa.array(frequent, pa.string()), "chosen": pa.array(classes[:-1])}))
-    band = BANDS + F.floor(F.log2("n"))
-    return counts.join(F.broadcast(chosen), "word", "left").select("word", "n", F.coalesce("chosen", band).cast("int").alias("class"))
+def fitting_classes(group: np.ndarray, before: np.ndarray, after: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class in which each rare word makes the text likeliest, given the classes next to it.
+
+    Each occurrence has the number of its word in ``group``, ascending from 0. A rare word hardly changes
+    ``between``, the transitions between classes, so words are placed independently of each other.
+    """
+    if not len(group):
+        return np.zeros(0, np.int64)
+
+    def gains(held: np.ndarray, added: np.ndarray, column: np.ndarray) -> np.ndarray:
+        sizes, which = np.unique(added, return_inverse=True)
+        return np.stack([(information(held + k) - information(held)).T for k in sizes])[which, column]
+
+    total = np.bincount(group)
+    gain = np.zeros((len(total), N_CLASSES))
+    for classes, held in ((after, between[:N_CLASSES]), (before, between[:, :N_CLASSES].T)):
+        pairs, n = np.unique(group * BANDS + classes, return_counts=True)
+        word, column = np.divmod(pairs, BANDS)
+        gain += np.add.reduceat(gains(held, n, column), np.searchsorted(word, np.arange(len(total))))
+        gain -= gains(held.sum(1, keepdims=True), total, np.zeros(len(total), np.int64))
+    # Rare words would all meet in a class that is empty.
+    gain[:, between[:N_CLASSES].sum(1) == 0] = -np.inf
+    return gain.argmax(1)
 
 
-def document_classes(blocks: DataFrame, words: DataFrame, sizes: np.ndarray, n: int, v: int) -> DataFrame:
+def rare_words(texts: DataFrame, classes: np.ndarray, between: np.ndarray) -> DataFrame:
+    """``block, place, seen`` of every token that is no frequent word; ``seen`` is its count in training times ``BANDS`` plus its class.
+
+    All tokens of a word come together, those to learn from first. They are few, as the word is rare.
+    """
+    single = np.arange(BANDS**2)
+    single = fitting_classes(single, *np.divmod(single, BANDS), between)
+
+    # The classes next to a token to learn from, or -1, stand above the 31 bits of its place.
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, lengths = read_codes(batch)
+            at = np.flatnonzero(codes == len(classes) - 1)
+            found, text = classes[codes], np.repeat(np.arange(len(lengths)), lengths)[at]
+            places = at + (batch.column("start").to_numpy() - np.cumsum(lengths) + lengths)[text]
+            # An end stands before each text: that of the text before or, for the first, of the last.
+            near = np.where(batch.column("learn").to_numpy(zero_copy_only=False)[text], found[at - 1] * BANDS + found[at + 1], -1)
+            yield pa.record_batch(
+                [batch.column("rare").flatten(), pa.array(batch.column("block").to_numpy()[text]), pa.array(near.astype(np.int64) << 31 | places)],
+                ["word", "block", "near"],
+            )
+
+    def place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, last = [], None
+        for batch in itertools.chain(batches, [None]):
+            rows = pa.Table.from_batches([*waiting, *([batch] if batch else [])], schema) if batch or waiting else None
+            if not rows:
+                continue
+            rows, waiting = rows.combine_chunks(), []
+            words, near = rows["word"].chunk(0), rows["near"].to_numpy() >> 31
+            group = np.append(0, np.cumsum(pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)))
+            end = len(group)
+            if batch and near[-1] >= 0:  # the word may go on in the next batch
+                end = int(np.searchsorted(group, group[-1]))
+                waiting = rows.slice(end).to_batches()
+            if not end:
+                continue
+            group, near = group[:end], near[:end]
+            n, found = np.bincount(group, near >= 0).astype(np.int64), np.full(group[-1] + 1, NEW_CLASS)
+            once, often = np.flatnonzero(n == 1), np.flatnonzero(n > 1)
+            found[once] = single[near[(near >= 0) & (n[group] == 1)]]
+            found[often] = fitting_classes(np.repeat(np.arange(len(often)), n[often]), *np.divmod(near[(near >= 0) & (n[group] > 1)], BANDS), between)
+            if last and words[0].as_py() == last[0]:
+                n[0], found[0] = last[1:]
+            last = words[end - 1].as_py(), n[-1], found[-1]
+            places = rows["near"].to_numpy()[:end] & (1 << 31) - 1
+            yield pa.record_batch([rows["block"].chunk(0)[:end], pa.array(places, pa.int32()), pa.array((n * BANDS + found)[group])], ["block", "place", "seen"])
+
+    schema = pa.schema({"word": pa.string(), "block": pa.int64(), "near": pa.int64()})
+    rows = texts.select("block", "start", "learn", "codes", "rare").mapInArrow(occurrences, "word string, block long, near long")
+    return rows.repartition("word").sortWithinPartitions("word", F.desc("near")).mapInArrow(place_words, "block long, place int, seen long")
+
+
+def document_classes(texts: DataFrame, rare: DataFrame, seen: np.ndarray, classes: np.ndarray, n: int, v: int) -> DataFrame:
     """Per text: ``doc_id, learn, n_tokens, n_known, base_score, emission, classes``.
 
-    ``emission`` adds up the log10 probabilities of the tokens in their classes, ``classes`` holds a byte
-    for each token. Distinct words of a block are looked up in ``words``, not every token.
+    ``seen`` counts the frequent words. ``emission`` adds up the logarithms of the tokens' counts,
+    ``classes`` holds a byte for each token.
     """
-    wanted = blocks.select(F.col("block").alias("place"), F.posexplode("words").alias("code", "word"))
-    looked_up = wanted.join(words, "word", "left").select(
-        "place", "code", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(NEW_CLASS)).alias("class")
+
+    def logs(counts: np.ndarray) -> list[np.ndarray]:
+        return [(counts > 0).astype(float), np.log10((counts + 1) / (n + v + 1)), np.log10(np.maximum(counts, 1))]
+
+    # Rare words add nothing here, but below.
+    values = [np.append(value, 0.0) for value in logs(seen)]
+    written = np.where(np.append(seen == 1, False) & (classes != END_CLASS), classes + BANDS, classes).astype(np.uint8)
+    sums = ["n_known", "base_score", "emission"]
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch for batch in batches if batch.num_rows):
+            codes, lengths = read_codes(batch)
+            starts, data = np.cumsum(lengths) - lengths, written[codes].tobytes()
+            columns = [pa.array(np.add.reduceat(value[codes], starts)) for value in values]
+            texts = pa.array([data[a : a + k] for a, k in zip(starts.tolist(), lengths.tolist())], pa.binary())
+            yield pa.record_batch([*[batch.column(c) for c in ("block", "start", "doc_id", "learn")], *columns, texts], ["block", "start", "doc_id", "learn", *sums, "classes"])
+
+    def fill(found: pa.Table, texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("start").combine_chunks()
+        lengths, place = pc.binary_length(texts["classes"]).to_numpy().astype(np.int64), found["place"].to_numpy()
+        counts, chosen = np.divmod(found["seen"].to_numpy(), BANDS)
+        data = np.frombuffer(b"".join(texts["classes"].to_pylist()), np.uint8).copy()
+        data[place] = chosen + BANDS * (counts == 1)
+        starts = texts["start"].to_numpy()
+        text = np.searchsorted(starts, place, "right") - 1
+        known, *scores = (texts[c].to_numpy() + np.bincount(text, value, len(starts)) for c, value in zip(sums, logs(counts)))
+        data = data.tobytes()
+        return pa.table([
+            texts["doc_id"], texts["learn"], pa.array(lengths), pa.array(known.astype(np.int64)), *map(pa.array, scores),
+            pa.array([data[a : a + k] for a, k in zip(starts.tolist(), lengths.tolist())], pa.binary()),
+        ], ["doc_id", "learn", "n_tokens", *sums, "classes"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    marked = texts.select("block", "start", "doc_id", "learn", "codes").mapInArrow(
+        mark, f"block long, start long, doc_id {kind}, learn boolean, n_known double, base_score double, emission double, classes binary"
     )
-    texts = blocks.select("block", "codes", "doc_ids", "lengths", "learn")
-    names = ["doc_id", "learn", "n_tokens", "n_known", "base_score", "emission", "classes"]
-
-    def run(found: pa.Table, texts: pa.Table) -> pa.Table:
-        row = texts.select(["codes", "lengths"]).to_pylist()[0]
-        codes, lengths = np.frombuffer(row["codes"], "<i4"), np.array(row["lengths"])
-        counts, classes = np.zeros(found.num_rows, np.int64), np.zeros(found.num_rows, np.uint8)
-        place = found["code"].to_numpy()
-        counts[place], classes[place] = found["n"].to_numpy(), found["class"].to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        base = np.log10((counts + 1) / (n + v + 1))
-        # A word that training has not seen is one event of its class.
-        inside = np.where(counts > 0, np.log10(np.maximum(counts, 1) / np.maximum(sizes[classes], 1)), 0.0)
-        sums = [np.add.reduceat(values[codes], starts) for values in ((counts > 0).astype(np.int64), base, inside)]
-        written = classes[codes].tobytes()
-        columns = [texts["doc_ids"].combine_chunks().flatten(), texts["learn"].combine_chunks().flatten(), pa.array(lengths), *map(pa.array, sums)]
-        return pa.table([*columns, pa.array([written[a : a + k] for a, k in zip(starts.tolist(), lengths.tolist())])], names)
-
-    kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
     columns = f"doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, emission double, classes binary"
-    return saved(looked_up.groupBy("place").cogroup(texts.groupBy("block")).applyInArrow(run, columns), "classed-texts", "zstd")
+    return saved(rare.groupBy("block").cogroup(marked.groupBy("block")).applyInArrow(fill, columns), "classed-texts", "zstd")
 
 
 def transitions(texts: DataFrame) -> np.ndarray:
-    """``[i, j]``: log10 probability that class j follows class i.
+    """``[i, j]``: log10 probability that class j follows class i, divided by the tokens of class j.
 
     A word seen once would be new without that text, so such words tell where new ones stand. The
     frequencies of all classes fill up what little is known of a rare class.
     """
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros(ALL_CLASSES**2, np.int64)
-        for text in batch.column("classes"):
-            found = np.frombuffer(text.as_buffer(), np.uint8).astype(np.int64)
-            np.add.at(counts, np.append(END_CLASS, found[:-1]) * ALL_CLASSES + found, 1)
-        return counts
-
-    counts = summed(texts.filter("learn").select("classes"), tally, "long", ALL_CLASSES**2).reshape(ALL_CLASSES, -1).astype(float)
-    counts[:, NEW_CLASS] = counts[:, BANDS]
-    counts[NEW_CLASS] = counts[BANDS]
-    overall = counts.sum(0) - counts[NEW_CLASS]
+        found = np.frombuffer(b"".join(batch.column("classes").to_pylist()), np.uint8).astype(np.int64)
+        return np.bincount(np.append(END_CLASS, found[:-1]) * 2 * BANDS + found, minlength=4 * BANDS**2)
+
+    pairs = summed(texts.filter("learn").select("classes"), tally, "long", 4 * BANDS**2).reshape(2, BANDS, 2, BANDS).astype(float)
+    counts = pairs.sum((0, 2))
+    overall = counts.sum(0)
+    sizes = np.maximum(overall, 1)
+    counts[:, NEW_CLASS], counts[NEW_CLASS] = pairs[:, :, 1].sum((0, 2)), pairs[1].sum((0, 1))
+    counts[NEW_CLASS, NEW_CLASS] = pairs[1, :, 1].sum()
+    overall[NEW_CLASS] = pairs[:, :, 1].sum()
     overall[[NEW_CLASS, END_CLASS]] += 1
     prior = PRIOR_TOKENS * overall / overall.sum()
     with np.errstate(divide="ignore"):
-        return np.log10((counts + prior) / (counts.sum(1, keepdims=True) + PRIOR_TOKENS))
+        return np.log10((counts + prior) / (counts.sum(1, keepdims=True) + PRIOR_TOKENS)) - np.log10(sizes)
 
 
 def score_texts(docs: DataFrame, learn: str = "learn", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -251,19 +343,19 @@ def score_texts(docs: DataFrame, learn: str = "learn", id_col: str = "doc_id", t
     Scores are log10 probabilities of the whole text and its end: ``score`` by the class model,
     ``base_score`` by add-one smoothed word frequencies. Both learn from the rows whose column
     ``learn`` is true. Null texts are empty, repeated rows count each time, and words that training has
-    not seen count as one more word.
+    not seen count as one more word. Every word seen in training has the class that suits it best:
+    frequent words move between classes in turn, then rare ones follow.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
-    blocks = saved(tokenized(rows), "tokenized", "zstd")
-    counts = saved(word_counts(blocks), "word-counts")
+    counts = saved(word_counts(rows), "word-counts")
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    most = counts.filter((F.col("n") >= EXCHANGE_SHARE * n) & (F.col("word") != END)).collect()
-    frequent = [END, *[r["word"] for r in sorted(most, key=lambda r: (-r["n"], r["word"]))]]
-    words = saved(vocabulary(counts, frequent, exchanged(neighbours(blocks, frequent), len(frequent))), "vocabulary")
-    sizes = np.zeros(ALL_CLASSES, np.int64)
-    for r in words.groupBy("class").agg(F.sum("n").alias("n")).collect():
-        sizes[r["class"]] = r["n"]
-    texts = document_classes(blocks, words, sizes, n, v)
+    most = {r["word"]: r["n"] for r in counts.filter((F.col("n") >= EXCHANGE_SHARE * n) | (F.col("word") == END)).collect()}
+    seen = {END: most.pop(END, 0), **dict(sorted(most.items(), key=lambda r: (-r[1], r[0])))}
+    texts = coded(rows, list(seen))
+    near = neighbours(texts, len(seen))
+    classes = exchanged(near, len(seen))
+    rare = rare_words(texts, classes, class_pairs(near, classes))
+    texts = document_classes(texts, rare, np.array(list(seen.values())), classes, n, v)
     follows = transitions(texts)
     kept = ["doc_id", "learn", "n_tokens", "n_known", "base_score"]
 
@@ -271,7 +363,7 @@ def score_texts(docs: DataFrame, learn: str = "learn", id_col: str = "doc_id", t
         for batch in batches:
             scores = batch.column("emission").to_numpy().copy()
             for i, text in enumerate(batch.column("classes")):
-                found = np.frombuffer(text.as_buffer(), np.uint8)
+                found = np.frombuffer(text.as_buffer(), np.uint8) % BANDS
                 scores[i] += follows[np.append(END_CLASS, found[:-1]), found].sum()
             yield pa.record_batch([*[batch.column(c) for c in kept], pa.array(scores)], [*kept, "score"])
 

@@ -108,6 +108,34 @@ def test_classes_foretell_the_next_word(spark):
     assert all(r["score"] > 0.7 * r["base_score"] for r in scores)
 
 
+def test_rare_words_go_where_they_make_the_text_likeliest():
+    random = np.random.default_rng(3)
+    between = random.integers(0, 50, (class_model.BANDS, class_model.BANDS))
+    group = np.sort(np.append(np.arange(20), random.integers(0, 20, 60)))
+    before, after = random.integers(0, class_model.BANDS, (2, 80))
+    found = class_model.fitting_classes(group, before, after, between)
+    for word in range(20):
+        scores = []
+        for k in range(class_model.N_CLASSES):
+            nexts, lasts = between.copy(), between.copy()
+            np.add.at(nexts, (k, after[group == word]), 1)
+            np.add.at(lasts, (before[group == word], k), 1)
+            scores.append(sum(class_model.information(c).sum() for c in (nexts, lasts)) - class_model.information(nexts.sum(1)).sum() - class_model.information(lasts.sum(0)).sum())
+        assert scores[found[word]] == pytest.approx(max(scores), abs=1e-6)
+
+
+def test_rare_words_have_classes_by_their_neighbours(spark, monkeypatch):
+    """Made-up sentences, as above, with an animal and a food that are equally rare."""
+    monkeypatch.setattr(class_model, "EXCHANGE_SHARE", 0.03)
+    animals, verbs, foods = (["cat", "dog", "cow", "hen"], ["eats", "likes", "wants"], ["corn", "fish", "rice", "hay"])
+    every = [f"{a} {v} {f}" for a in animals for v in verbs for f in foods]
+    texts = [" ".join(every[(i * 7 + k * 5) % 48] for k in range(6)) for i in range(60)] + ["newt eats corn cow likes figs"] * 8
+    rows = [*((i, t, True) for i, t in enumerate(texts)), (100, "hen wants figs", False), (101, "hen wants newt", False)]
+    scores = {r["doc_id"]: r for r in class_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+    assert scores[100]["base_score"] == pytest.approx(scores[101]["base_score"])
+    assert scores[100]["score"] > scores[101]["score"] + 0.5
+
+
 def whitened_by_hand(vectors):
     x = np.floor(64 * np.array(vectors, dtype=float)).astype(np.int64) + 1_000_000
     fit = np.unique(x, axis=0)
