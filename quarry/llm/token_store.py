@@ -20,18 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import Split
 
 from quarry.session import read_table, scratch_path
 
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2000
-# Bytes of text that a task encodes at once (a longer text goes alone), and pieces a worker remembers.
+# Bytes of text that a task encodes at once (a longer text goes alone), and pieces after which a worker begins to forget those not met again.
 SLICE_BYTES = 4 << 20
-MEMO_PIECES = 500_000
-# Words that are encoded in one call.
-LINE_WORDS = 20_000
+MEMO_PIECES = 100_000
 
 
 def byte_class(chars: str) -> np.ndarray:
@@ -40,6 +37,7 @@ def byte_class(chars: str) -> np.ndarray:
 
 
 WHITE_BYTES = byte_class(" \t\n\v\f\r")
+BREAK_BYTES = byte_class("\t\n\v\f\r")
 LETTER_BYTES = byte_class(string.ascii_letters)
 MARK_BYTES = byte_class(string.punctuation.replace("'", ""))
 # Words that the tokenizer's split pattern keeps whole, so that its merges can be applied directly.
@@ -53,17 +51,24 @@ BYTE_CHARS[[b for b in range(256) if b not in PRINTABLE]] = range(256, 512 - len
 def cut_texts(texts: pa.LargeStringArray) -> pa.LargeListArray:
     """Cuts each text into pieces that a byte-level tokenizer encodes alone as it does in the text.
 
-    Such tokenizers always cut before white space that follows another character, and between a
-    letter and punctuation other than an apostrophe. Only some of these places are used: ASCII
-    white space after an ASCII or two-byte character, and ASCII punctuation after an ASCII letter.
+    Such tokenizers always cut before white space that follows another character, between a single
+    line break or tab and a letter, and between a letter and punctuation other than an apostrophe.
+    Only some of these places are used: those at ASCII white space after an ASCII or two-byte
+    character, and at ASCII punctuation, with ASCII and Latin letters.
     """
     _, ends, data = texts.buffers()
     ends = np.frombuffer(ends, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     text = np.frombuffer(data or b"", dtype=np.uint8)[ends[0] : ends[-1]]
     solid = (text < 0x80) & ~WHITE_BYTES[text]
     solid[1:] |= (text[:-1] >= 0xC3) & (text[:-1] < 0xE0)
+    # Two-byte letters up to U+023F; the signs for times and divided by stand among them.
+    latin = (text[:-1] >= 0xC3) & (text[:-1] < 0xC9) & ~((text[:-1] == 0xC3) & ((text[1:] == 0x97) | (text[1:] == 0xB7)))
+    begins, ends_letter = LETTER_BYTES[text], LETTER_BYTES[text]
+    begins[:-1] |= latin
+    ends_letter[1:] |= latin
     cut = np.zeros(len(text) + 1, dtype=bool)
-    cut[1:-1] = (solid[:-1] & WHITE_BYTES[text[1:]]) | (LETTER_BYTES[text[:-1]] & MARK_BYTES[text[1:]])
+    cut[1:-1] = (solid[:-1] & WHITE_BYTES[text[1:]]) | (ends_letter[:-1] & MARK_BYTES[text[1:]])
+    cut[2:-1] |= solid[:-2] & BREAK_BYTES[text[1:-1]] & begins[2:]
     cut[ends - ends[0]] = True
     bounds = np.flatnonzero(cut)
     pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(text))
@@ -85,6 +90,7 @@ class PieceEncoder:
     def __init__(self, tokenizer: str):
         self.spec = tokenizer
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         spec = json.loads(tokenizer)
@@ -93,8 +99,7 @@ class PieceEncoder:
             not spec.get("normalizer") and cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
             and not cut.get("add_prefix_space") and all(t["special"] for t in spec.get("added_tokens", []))
         )
-        self.lines = Tokenizer(self.tokenizer.model)
-        self.lines.pre_tokenizer = Split(byte_letters("\n"), "isolated")
+        self.merges = self.tokenizer.model
 
     @classmethod
     def shared(cls, tokenizer: str) -> PieceEncoder:
@@ -110,21 +115,24 @@ class PieceEncoder:
     def piece_ids(self, pieces: pa.Array) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
         if len(self.known) > MEMO_PIECES:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         names = pieces.to_numpy(zero_copy_only=False).tolist()
-        self.learn(pieces.filter(pa.array([name not in self.known for name in names], pa.bool_())))
-        return [self.known[name] for name in names]
+        missing = []
+        for i, name in enumerate(names):
+            if name not in self.known:
+                if name in self.older:
+                    self.known[name] = self.older[name]
+                else:
+                    missing.append(i)
+        self.learn(pieces.take(pa.array(missing, pa.int64())))
+        return list(map(self.known.__getitem__, names))
 
     def learn(self, pieces: pa.Array) -> None:
-        """Applies the merges to words as lines of one text, whose ids part at the line ends; encodes other pieces alone."""
+        """Applies the merges directly to words; encodes other pieces as texts."""
         is_word = pc.and_(pc.match_substring_regex(pieces, WORD), self.by_piece)
-        words = pieces.filter(is_word).to_pylist()
-        for start in range(0, len(words), LINE_WORDS):
-            lines = words[start : start + LINE_WORDS]
-            letters = byte_letters("\n".join([*lines, ""]))
-            ids = np.array(self.lines.encode_batch_fast([letters], add_special_tokens=False)[0].ids, dtype="<i4")
-            ends, data = (np.flatnonzero(ids == ids[-1]) * 4).tolist(), ids.tobytes()
-            self.known.update((word, data[a + 4 : b]) for word, a, b in zip(lines, [-4, *ends], ends))
+        words, merged = pieces.filter(is_word).to_pylist(), self.merges.tokenize
+        letters = byte_letters("\n".join(words)).split(byte_letters("\n"))
+        self.known.update((word, array("i", [t.id for t in merged(written)]).tobytes()) for word, written in zip(words, letters))
         for piece in pieces.filter(pc.invert(is_word)).to_pylist():
             self.known[piece] = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
@@ -215,7 +223,7 @@ def id_checksums(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
-            flat, ends = ids.flatten().to_numpy().astype("<u4"), np.cumsum(np.append(0, ids.value_lengths().to_numpy()))
+            flat, ends = ids.flatten().to_numpy().view("<u4"), np.cumsum(np.append(0, ids.value_lengths().to_numpy()))
             sums = [zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
             columns = [batch.column(c) for c in ("doc_id", "start", "n_tokens")]
             yield pa.record_batch([*columns, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])

@@ -221,12 +221,22 @@ def test_pieces_encode_as_in_their_text():
         spec = file.read()
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.encode_special_tokens = True
-    atoms = [" ", "  ", "\n", "\n\n", "\t", "a", "Bc's", "'ll", "'", "!", "12", "\x1c", "\u3000", "\x85", "ß!", "日本", "\U000f0000"]
+    atoms = [" ", "  ", "\n", "\n\n", "\t", "a", "Bc's", "'ll", "'", "!", "12", "\x1c", "\u3000", "\x85", "ß!", "×", "é", "日本", "\U000f0000"]
     texts = [None, "", *("".join(t) for t in itertools.product(atoms, repeat=3))]
     want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
     assert PieceEncoder(spec).encode(pa.array(texts), 7).to_pylist() == want
 
 
+def test_encoder_forgets_pieces_not_met_again(monkeypatch):
+    monkeypatch.setitem(PieceEncoder.piece_ids.__globals__, "MEMO_PIECES", 100)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = PieceEncoder(file.read())
+    want = [encoder.tokenizer.encode(f"often w{i}é.\nNew", add_special_tokens=False).ids for i in range(2000)]
+    for i, ids in enumerate(want):
+        assert encoder.encode(pa.array([f"often w{i}é.\nNew"]), 7).to_pylist() == [[*ids, 7]]
+        assert len(encoder.known) + len(encoder.older) < 300 and " often" not in encoder.known and "often" in encoder.known
+
+
 def test_slices_keep_every_row():
     texts = ["a" * (SLICE_BYTES // 3)] * 7 + [None, "", "b" * (3 * SLICE_BYTES), "c"]
     parts = list(slices(pa.record_batch([pa.array(texts)], ["text"])))
