@@ -210,11 +210,22 @@ def nearest_neighbours(points: DataFrame, k: int = 5, levels: int = 24) -> DataF
     seekers = saved(seekers.drop("finest"), "seekers")
     used = [r["level"] for r in seekers.select("level").distinct().collect()]
     around = F.array(*[F.struct((F.col("cx") + i).alias("cx"), (F.col("cy") + j).alias("cy")) for i in range(-2, 3) for j in range(-2, 3)])
-    looks = seekers.select("id", "x", "y", "level", F.inline(around))
+    # No farther than the diagonal of the cell, with some room for rounding.
+    width = F.lit(side * (1 + 1e-6)) / F.pow(F.lit(2.0), F.col("level"))
+    gap_x, gap_y = [
+        F.greatest(*[F.nanvl(gap, F.lit(0.0)) for gap in (F.col(c) * width - (F.col(p) - low), F.col(p) - low - (F.col(c) + 1) * width)], F.lit(0.0))
+        for p, c, low in (("x", "cx", left), ("y", "cy", bottom))
+    ]
+    reach = width * (math.sqrt(2) + 1e-3)
+    looks = seekers.select("id", "x", "y", "level", F.inline(around)).filter(gap_x * gap_x + gap_y * gap_y <= reach * reach)
     there = placed(members, "id").filter(F.col("level").isin(used)).withColumnsRenamed({"id": "neighbor", "x": "to_x", "y": "to_y"})
     dx, dy = F.col("x") - F.col("to_x"), F.col("y") - F.col("to_y")
-    near = looks.join(there, ["level", "cx", "cy"]).filter("id <> neighbor").select("id", "neighbor", F.sqrt(dx * dx + dy * dy).alias("distance"))
-    ranked = near.groupBy("id", "neighbor").agg(F.min("distance").alias("distance")).withColumn(
+    square = dx * dx + dy * dy
+    near = looks.join(there, ["level", "cx", "cy"]).filter((F.col("id") != F.col("neighbor")) & (square <= reach * reach)).select(
+        "id", "neighbor", F.sqrt(square).alias("distance")
+    )
+    # All that a point has found comes together once, for both steps.
+    ranked = near.repartition("id").groupBy("id", "neighbor").agg(F.min("distance").alias("distance")).withColumn(
         "rank", F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor"))
     )
     return ranked.filter(F.col("rank") <= k).select("id", "rank", "neighbor", "distance")

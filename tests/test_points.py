@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -123,6 +124,12 @@ def test_nearest_neighbours_equal_comparing_all(spark, points):
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == nearest_by_hand(points, 4)
 
 
+def test_nearest_neighbours_move_what_a_point_finds_once(spark):
+    rows = spark.createDataFrame([(f"p{i}", float(i), 0.0) for i in range(20)], "id string, x double, y double")
+    plan = spatial.nearest_neighbours(rows)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(id#\d+, neighbor#", plan)
+
+
 @pytest.mark.parametrize(("radius", "compare"), [(0.75, 4096), (0.75, 2), (0.1, 3), (0.0, 9)])
 def test_chain_links_join_what_close_pairs_join(spark, radius, compare):
     rng = random.Random(7)
