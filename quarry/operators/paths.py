@@ -2,60 +2,63 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import graph_vertices
-from quarry.operators.lineage import Levels, saved
+from quarry.operators.lineage import saved
 
 
-def spread(start: DataFrame, steps: DataFrame) -> Levels:
-    """From each ``origin`` in ``start`` (``origin, id, ways``), every vertex at its fewest ``steps`` (``id, next``).
+def carried_by(links: pa.Table) -> pa.Table:
+    """``id, trips``: what vertices carry of the shortest connections that begin where an edge ``src, dst`` is marked ``own``.
 
-    ``ways`` counts the different shortest ways to it.
+    Ways are counted level by level from each beginning; then each level hands back to the one before
+    what its vertices carry (Brandes 2001).
     """
-    steps = saved(steps.distinct(), "steps")
-    reached = Levels(start.select("origin", "id", F.col("ways").cast("double").alias("ways")), "levels")
-    while True:
-        ahead = reached.part(reached.depth).join(steps, "id").groupBy("origin", F.col("next").alias("id")).agg(F.sum("ways").alias("ways"))
-        reached.put(reached.depth + 1, ahead.join(reached.all().select("origin", "id"), ["origin", "id"], "left_anti"))
-        if reached.part(reached.depth).isEmpty():
-            return reached
+    ends = pa.chunked_array([*links["src"].chunks, *links["dst"].chunks]).combine_chunks().dictionary_encode()
+    src, dst = np.split(ends.indices.to_numpy().astype(np.int64), 2)
+    begins, n = np.unique(src[links["own"].to_numpy()]), len(ends.dictionary)
+    dst, degree = dst[np.argsort(src, kind="stable")], np.bincount(src, minlength=n)
+    starts, last, trips = np.cumsum(degree) - degree, np.empty(n, np.int64), np.zeros(n)
+    for begin in begins:
+        ways, load, levels, here = np.zeros(n), np.zeros(n), [], np.array([begin])
+        ways[begin] = 1
+        while len(here):
+            count = degree[here]
+            # The places in ``dst`` of all edges that leave this level.
+            leaving = np.arange(count.sum()) + np.repeat(starts[here] - np.cumsum(count) + count, count)
+            near, far = np.repeat(here, count), dst[leaving]
+            new = ways[far] == 0
+            near, far = near[new], far[new]
+            np.add.at(ways, far, ways[near])
+            levels.append((near, far))
+            # Each vertex goes on once, for the last edge that reaches it.
+            place = np.arange(len(far))
+            last[far] = place
+            here = far[last[far] == place]
+        for near, far in reversed(levels):
+            np.add.at(load, near, ways[near] * ((1 + load[far]) / ways[far]))
+        load[begin] = 0
+        trips += load
+    return pa.table({"id": ends.dictionary, "trips": trips})
 
 
-def transfer_shares(edges: DataFrame) -> DataFrame:
+def transfer_shares(edges: DataFrame, parts: int = 96) -> DataFrame:
     """``id, trips``: how many shortest connections between other vertices pass through each vertex.
 
     Every ordered pair of vertices with a connection counts as one, shared equally among its shortest
-    paths. Paths are counted forward from every vertex; then each level hands back to the one before
-    what its vertices carry (Brandes 2001). The work grows with vertices times edges.
+    paths. The vertices are dealt into ``parts``, each of which gets a copy of the edges and follows the
+    connections that begin at its own vertices. The work grows with vertices times edges, what is
+    shuffled and held at once only with the edges.
     """
     edges = saved(edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL").distinct(), "edges")
-    vertices = graph_vertices(edges)
-    links = edges.filter("src <> dst")
-    reached = spread(vertices.select(F.col("id").alias("origin"), "id", F.lit(1.0).alias("ways")), links.select(F.col("src").alias("id"), F.col("dst").alias("next")))
-    carried, behind = None, None
-    for level in range(reached.depth - 1, 0, -1):
-        here = reached.part(level)
-        if behind is None:
-            loaded = here.withColumn("load", F.lit(0.0))
-        else:
-            passed = behind.join(links, behind["id"] == links["dst"]).select(
-                "origin", F.col("src").alias("id"), ((1 + F.col("load")) / F.col("ways")).alias("share")
-            )
-            shares = passed.groupBy("origin", "id").agg(F.sum("share").alias("share"))
-            loaded = here.join(shares, ["origin", "id"], "left").select(
-                "origin", "id", "ways", (F.col("ways") * F.coalesce("share", F.lit(0.0))).alias("load")
-            )
-        if carried is None:
-            carried = Levels(loaded, "loads")
-        else:
-            carried.put(carried.depth + 1, loaded)
-        behind = carried.part(carried.depth)
-    if carried is None:
-        return vertices.select("id", F.lit(0.0).alias("trips"))
-    trips = carried.all().groupBy("id").agg(F.sum("load").alias("trips"))
-    return vertices.join(trips, "id", "left").select("id", F.coalesce("trips", F.lit(0.0)).alias("trips"))
+    copies = edges.filter("src <> dst").select("src", "dst", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    links = copies.withColumn("own", F.pmod(F.xxhash64("src"), F.lit(parts)) == F.col("part"))
+    kind = edges.schema["src"].dataType.simpleString()
+    trips = links.groupBy("part").applyInArrow(carried_by, f"id {kind}, trips double").groupBy("id").agg(F.sum("trips").alias("trips"))
+    return graph_vertices(edges).join(trips, "id", "left").select("id", F.coalesce("trips", F.lit(0.0)).alias("trips"))
 
 
 def lightest_paths(edges: DataFrame, target: Column, width: float | None = None) -> DataFrame:

@@ -56,6 +56,20 @@ def test_transfer_shares_equal_counting_by_hand(spark, edges):
     assert got == pytest.approx(trips_by_hand(edges))
 
 
+def test_transfer_shares_take_no_more_jobs_for_longer_ways(spark):
+    jobs = []
+    for n in (4, 12):
+        chain = [(f"{i:02}", f"{i + 1:02}") for i in range(n)]
+        spark.sparkContext.setJobGroup(group := f"transfers-{n}", "a chain")
+        try:
+            got = {r["id"]: r["trips"] for r in paths.transfer_shares(table(spark, chain)).collect()}
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert got == {f"{i:02}": i * (n - i) for i in range(n + 1)}
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    assert 0 < jobs[1] <= jobs[0]
+
+
 def cores_by_hand(edges):
     near = defaultdict(set)
     for a, b in edges:
