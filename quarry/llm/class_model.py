@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import id_remainder, summed
+from quarry.llm.common import id_remainder, row_parts, summed
 from quarry.llm.token_store import slices
 from quarry.operators.lineage import saved
 from quarry.session import read_table
@@ -32,6 +32,8 @@ END_CLASS, NEW_CLASS = N_CLASSES, N_CLASSES + 1
 BANDS = N_CLASSES + 2
 # Tokens that the frequencies of all classes weigh in the choice of the next class.
 PRIOR_TOKENS = 50.0
+# Tokens, or neighbours of words, that a task works on at once.
+PART_SIZE = 500_000
 
 
 def lowered(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -96,6 +98,32 @@ def read_codes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts.to_pylist()), "<i4"), pc.binary_length(texts).to_numpy() // 4
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], column: str = "codes", width: int = 4) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``PART_SIZE`` tokens, which take ``width`` bytes each in ``column``."""
+    for batch in batches:
+        yield from row_parts(batch, pc.binary_length(batch.column(column)).to_numpy() // width, PART_SIZE)
+
+
+def neighbour_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each word from rows ``word, ahead, other, n`` in the order of words."""
+    waiting = None
+    for batch in itertools.chain(batches, [None]):
+        rows = pa.concat_batches([b for b in (waiting, batch) if b]) if batch or waiting else None
+        if not rows:
+            continue
+        words, waiting = rows.column("word").to_numpy(), None
+        if batch:  # the last word may go on in the next batch
+            end = int(np.searchsorted(words, words[-1]))
+            rows, waiting = rows.slice(0, end), rows.slice(end)
+            words = words[:end]
+        found, columns = np.unique(words), []
+        ahead = rows.column("ahead").to_numpy(zero_copy_only=False)
+        for side in (ahead, ~ahead):
+            bounds = pa.array(np.append(np.searchsorted(words[side], found), side.sum()), pa.int32())
+            columns += [pa.ListArray.from_arrays(bounds, rows.column(c).filter(pa.array(side))) for c in ("other", "n")]
+        yield pa.record_batch([pa.array(found), *columns], ["word", "next", "next_n", "before", "before_n"])
+
+
 def neighbours(texts: DataFrame, n_frequent: int) -> DataFrame:
     """``word, next, next_n, before, before_n``: how often each frequent word stands next to which.
 
@@ -104,21 +132,22 @@ def neighbours(texts: DataFrame, n_frequent: int) -> DataFrame:
     size = n_frequent + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             codes = read_codes(batch)[0].astype(np.int64)
             pairs, n = np.unique(np.append(0, codes[:-1])[: len(codes)] * size + codes, return_counts=True)
             yield pa.record_batch([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
     rows = texts.filter("learn").select("codes").mapInArrow(run, "pair long, n long")
     first, second = F.expr(f"pair div {size}"), F.col("pair") % size
-    sides = F.array(
-        F.struct(first.alias("word"), F.struct(second.alias("other"), "n").alias("next"), F.lit(None).alias("before")),
-        F.struct(second.alias("word"), F.lit(None).alias("next"), F.struct(first.alias("other"), "n").alias("before")),
-    )
+    sides = F.array(*(
+        F.struct(word.alias("word"), F.lit(ahead).alias("ahead"), other.cast("int").alias("other"), "n")
+        for word, other, ahead in ((first, second, True), (second, first, False))
+    ))
     both = rows.groupBy("pair").agg(F.sum("n").alias("n")).select(F.inline(sides))
-    lists = both.groupBy("word").agg(F.collect_list("next").alias("next"), F.collect_list("before").alias("before"))
-    columns = [F.col(f"{side}.{c}").alias(name) for side in ("next", "before") for c, name in (("other", side), ("n", f"{side}_n"))]
-    return saved(lists.select("word", *columns), "word-neighbours")
+    lists = both.repartition("word").sortWithinPartitions("word").mapInArrow(
+        neighbour_lists, "word long, next array<int>, next_n array<long>, before array<int>, before_n array<long>"
+    )
+    return saved(lists, "word-neighbours")
 
 
 def information(counts: np.ndarray) -> np.ndarray:
@@ -152,10 +181,11 @@ def class_pairs(near: DataFrame, classes: np.ndarray) -> np.ndarray:
     """``[i, j]``: how often a word of class j follows one of class i."""
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
-        nexts = batch.column("next")
-        first = np.repeat(classes[batch.column("word").to_numpy()], nexts.value_lengths().to_numpy())
         counts = np.zeros(BANDS**2, np.int64)
-        np.add.at(counts, first * BANDS + classes[nexts.flatten().to_numpy()], batch.column("next_n").flatten().to_numpy())
+        for part in row_parts(batch, batch.column("next").value_lengths().to_numpy(), PART_SIZE):
+            nexts = part.column("next")
+            first = np.repeat(classes[part.column("word").to_numpy()], nexts.value_lengths().to_numpy())
+            np.add.at(counts, first * BANDS + classes[nexts.flatten().to_numpy()], part.column("next_n").flatten().to_numpy())
         return counts
 
     return summed(near, tally, "long", BANDS**2).reshape(BANDS, BANDS)
@@ -224,7 +254,7 @@ def rare_words(texts: DataFrame, classes: np.ndarray, between: np.ndarray) -> Da
 
     # The classes next to a token to learn from, or -1, stand above the 31 bits of its place.
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             codes, lengths = read_codes(batch)
             at = np.flatnonzero(codes == len(classes) - 1)
             found, text = classes[codes], np.repeat(np.arange(len(lengths)), lengths)[at]
@@ -283,7 +313,7 @@ def document_classes(texts: DataFrame, rare: DataFrame, seen: np.ndarray, classe
     sums = ["n_known", "base_score", "emission"]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch for batch in batches if batch.num_rows):
+        for batch in text_parts(batches):
             codes, lengths = read_codes(batch)
             starts, data = np.cumsum(lengths) - lengths, written[codes].tobytes()
             columns = [pa.array(np.add.reduceat(value[codes], starts)) for value in values]
@@ -321,8 +351,11 @@ def transitions(texts: DataFrame) -> np.ndarray:
     """
 
     def tally(batch: pa.RecordBatch) -> np.ndarray:
-        found = np.frombuffer(b"".join(batch.column("classes").to_pylist()), np.uint8).astype(np.int64)
-        return np.bincount(np.append(END_CLASS, found[:-1]) * 2 * BANDS + found, minlength=4 * BANDS**2)
+        counts = np.zeros(4 * BANDS**2, np.int64)
+        for part in text_parts(iter([batch]), "classes", 1):
+            found = np.frombuffer(b"".join(part.column("classes").to_pylist()), np.uint8).astype(np.int64)
+            counts += np.bincount(np.append(END_CLASS, found[:-1]) * 2 * BANDS + found, minlength=4 * BANDS**2)
+        return counts
 
     pairs = summed(texts.filter("learn").select("classes"), tally, "long", 4 * BANDS**2).reshape(2, BANDS, 2, BANDS).astype(float)
     counts = pairs.sum((0, 2))

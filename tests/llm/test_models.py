@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -99,6 +100,30 @@ def test_a_word_moves_to_the_class_that_makes_the_text_likeliest():
         assert scores[got] == pytest.approx(max(scores), abs=1e-6)
 
 
+def test_neighbours_of_a_word_come_together_from_small_batches():
+    random = np.random.default_rng(7)
+    rows = pa.record_batch({
+        "word": np.sort(random.integers(0, 9, 60)), "ahead": random.random(60) < 0.5,
+        "other": pa.array(random.integers(0, 9, 60), pa.int32()), "n": random.integers(1, 5, 60),
+    })
+    expected = {}
+    for r in rows.to_pylist():
+        sides = expected.setdefault(r["word"], ([], []))
+        sides[0 if r["ahead"] else 1].append((r["other"], r["n"]))
+    for size in (1, 7, 60):
+        batches = class_model.neighbour_lists(rows.slice(k, size) for k in range(0, 60, size))
+        got = [r for batch in batches for r in batch.to_pylist()]
+        assert [r["word"] for r in got] == sorted(expected)
+        assert {r["word"]: tuple(list(zip(r[c], r[f"{c}_n"])) for c in ("next", "before")) for r in got} == expected
+
+
+def test_long_texts_are_read_in_bounded_parts():
+    codes = np.zeros(class_model.PART_SIZE // 4, "<i4").tobytes()
+    parts = list(class_model.text_parts(iter([pa.record_batch({"codes": [codes] * 40})])))
+    assert sum(part.num_rows for part in parts) == 40
+    assert max(part.num_rows for part in parts) <= 5
+
+
 def test_classes_foretell_the_next_word(spark):
     """Made-up sentences: an animal, a verb, a food. Held-out ones pair words that never met in training."""
     animals, verbs, foods = (["cat", "dog", "cow", "hen"], ["eats", "likes", "wants"], ["corn", "fish", "rice", "hay"])
